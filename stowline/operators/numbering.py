@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.session import checkpoint_root
+
 
 def number_rows(df: DataFrame, order: list[Column | str], first: int, name: str = "id") -> DataFrame:
     """``df`` with ``name`` = first, first + 1, ... following ``order``
     (which should be unique, or ties are numbered arbitrarily), without
     gaps."""
+    checkpoint_root(df.sparkSession)
     ordered = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())

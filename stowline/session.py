@@ -8,21 +8,29 @@ folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; fails when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of the session.
+
+    A session in local mode without one gets a fresh temporary folder, as
+    everything runs on one machine there.  A cluster session must name a
+    shared folder in ``spark.checkpoint.dir``; otherwise this fails."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="stowline-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach"
+            "no checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach"
         )
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
