@@ -95,7 +95,7 @@ RECONCILE_SQL = f"""WITH {MIRROR_CTE}, live AS (SELECT * FROM mirror WHERE NOT _
            CASE WHEN l.done IS DISTINCT FROM t.done THEN 'done' END,
            CASE WHEN l.due IS DISTINCT FROM t.due THEN 'due' END,
            CASE WHEN l.start IS DISTINCT FROM t.start THEN 'start' END,
-           CASE WHEN l.title IS DISTINCT FROM t.title THEN 'title' END], x -> x IS NOT NULL) AS diffs
+           CASE WHEN l.title IS DISTINCT FROM t.title THEN 'title' END], lambda x: x IS NOT NULL) AS diffs
   FROM live l FULL OUTER JOIN todo_rows t ON l.id = t.id
 )
 SELECT id,

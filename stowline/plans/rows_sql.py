@@ -22,7 +22,7 @@ _BLANK_DESCRIPTION = r"(description IS NULL OR NOT regexp_matches(description, '
 
 VALIDATE_ROWS_SQL = f"""SELECT id, list_filter([
     CASE WHEN {_BLANK_TITLE} THEN 'blank_title' END,
-    CASE WHEN {_BLANK_DESCRIPTION} THEN 'blank_description' END], x -> x IS NOT NULL) AS reasons
+    CASE WHEN {_BLANK_DESCRIPTION} THEN 'blank_description' END], lambda x: x IS NOT NULL) AS reasons
 FROM todo_rows WHERE {_BLANK_TITLE} OR {_BLANK_DESCRIPTION}"""
 
 
@@ -44,7 +44,7 @@ FROM todo_rows"""
 def _undump_text(f: str) -> str:
     pieces = f"string_split({f}, '\\\\')"
     unescaped = (
-        f"list_transform({pieces}, p -> replace(replace(replace(p, '\\t', chr(9)), '\\n', chr(10)), '\\r', chr(13)))"
+        f"list_transform({pieces}, lambda p: replace(replace(replace(p, '\\t', chr(9)), '\\n', chr(10)), '\\r', chr(13)))"
     )
     return f"CASE WHEN {f} <> '\\N' THEN array_to_string({unescaped}, '\\') END"
 
