@@ -238,24 +238,54 @@ def destination(namespace: str = "debezium", prefix: str = "debeziumcdc_") -> Co
     )
 
 
+# Offsets fall into blocks of 2**16 per topic partition: the newest change
+# seen before each arrival is a running maximum over blocks, then within one,
+# so no task holds every change of a hot key.
+_OFFSET_BLOCK_SHIFT = 16
+
+
 def late_changes(rows: DataFrame, key: str = "id") -> DataFrame:
     """Changes that arrived (in offset order within their topic partition)
     after a newer change of the same key.  ``rows`` must carry topic,
     partition and offset; ``newer_lsn`` is the greatest log position among
-    the earlier arrivals of that key."""
-    earlier = Window.partitionBy("topic", "partition", key).orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    the earlier arrivals of that key.
+
+    The running maximum is taken in two levels: per (key, offset block) the
+    block's maximum, a running maximum over the blocks of a key, and a
+    window inside one block.  Each window holds at most one block of one
+    key."""
     position = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    marked = rows.select(
+    series = ["topic", "partition", key]
+    blocked = rows.select(
+        *series,
+        "offset",
+        "__lsn",
+        "__op",
+        "__source_ts_ms",
+        F.shiftright(F.col("offset"), _OFFSET_BLOCK_SHIFT).alias("_block"),
+        position.alias("_pos"),
+    )
+    earlier_blocks = Window.partitionBy(*series).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_max = (
+        blocked.groupBy(*series, "_block")
+        .agg(F.max("_pos").alias("_bpos"), F.max("__lsn").alias("_blsn"))
+        .select(
+            *series,
+            "_block",
+            F.max("_bpos").over(earlier_blocks).alias("_prev_pos"),
+            F.max("_blsn").over(earlier_blocks).alias("_prev_lsn"),
+        )
+    )
+    earlier = Window.partitionBy(*series, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    marked = blocked.join(block_max, [*series, "_block"]).select(
         key,
         "__lsn",
         "__op",
         "__source_ts_ms",
         "partition",
         "offset",
-        position.alias("_pos"),
-        F.max(position).over(earlier).alias("_newest_before"),
-        F.max("__lsn").over(earlier).alias("newer_lsn"),
+        "_pos",
+        F.greatest(F.col("_prev_pos"), F.max("_pos").over(earlier)).alias("_newest_before"),
+        F.greatest(F.col("_prev_lsn"), F.max("__lsn").over(earlier)).alias("newer_lsn"),
     )
     return marked.filter(F.col("_newest_before") > F.col("_pos")).drop("_pos", "_newest_before")
