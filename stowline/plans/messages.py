@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.operators import cdc, grouping, messages
+from stowline.operators import cdc, messages
 from stowline.plans.cdc import _mirror
 from stowline.session import run_suffix, work_folder
 from stowline.sinks.files import register_location

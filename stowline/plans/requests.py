@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.functions.records import MALFORMED
 from stowline.operators import requests as req
 from stowline.operators import validate
 from stowline.operators.records import keyed_events

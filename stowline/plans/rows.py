@@ -3,8 +3,6 @@ its text dumps (``todo_dump_lines``)."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +11,17 @@ from stowline.operators import records, validate
 from stowline.operators.decode import RECORD_COLUMNS
 from stowline.schemas import OPERATIONAL, OPERATIONAL_COLUMNS, TEXT_TABLE
 from stowline.session import run_suffix, work_folder
-from stowline.sinks.delimited import delimited_lines, write_delimited
+from stowline.sinks.delimited import write_delimited
 from stowline.sinks.files import append_json_lines
 from stowline.sinks.lake import append_to_lake_table
+from stowline.sinks.text_table import TextTable
 from stowline.sinks.topics import publish
-from stowline.sources.delimited import load_dump_lines, parse_delimited, read_delimited
+from stowline.sources.delimited import load_dump_lines, parse_delimited
 from stowline.sources.jsonl import read_store
 from stowline.sources.lake import read_lake_records
 from stowline.sources.store import is_empty, read_store_table
 from stowline.sources.tables import read_table, table_path
 
-log = logging.getLogger(__name__)
-
 
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "todo_rows")
@@ -96,7 +93,9 @@ def load_dump_files(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_folder(spark, "load_dump_files")
     rows.write.parquet(f"{out}/rows")
     loaded = spark.read.parquet(f"{out}/rows")
-    write_delimited(to_text_table(loaded), f"{out}/text_table")
+    table = TextTable(spark, f"text_todos_{run_suffix()}", f"{out}/text_table", TEXT_TABLE)
+    table.create()
+    table.append(to_text_table(loaded))
     return loaded
 
 
@@ -126,8 +125,6 @@ def dump_round_trip_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 def clear_text_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the dump rows into the text table, then delete all its rows while
     keeping the table; returns the (empty) table."""
-    from stowline.sinks.text_table import TextTable
-
     table = TextTable(spark, f"text_todos_{run_suffix()}", work_folder(spark, "clear_text_table"), TEXT_TABLE)
     table.create()
     table.append(to_text_table(load_dump_lines(read_table(spark, base_dir, "todo_dump_lines"))))

@@ -8,7 +8,6 @@ a restart resumes from the last committed batch and adds no duplicates."""
 
 from __future__ import annotations
 
-import logging
 import time
 from collections.abc import Callable
 
@@ -20,8 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from stowline.operators import cdc
 from stowline.streaming.versioned import VersionedTable
 
-log = logging.getLogger(__name__)
-
 EVERY_MINUTE = {"processingTime": "1 minute"}
 AVAILABLE_NOW = {"availableNow": True}
 
