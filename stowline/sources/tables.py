@@ -13,14 +13,16 @@ def balance(df: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has task slots.
 
     A table stored as one unsplittable file is read by one task, which then
-    parses every row alone.  Such scans are spread over the default
-    parallelism by a hash of the row, so a retried task gets the same rows
-    without the sort a round-robin repartition needs.  Scans with enough splits, which is
-    every large input, are returned unchanged: no shuffle is added."""
+    parses every row alone.  Such scans are spread round-robin over the
+    default parallelism.  The repartition names no column, so column pruning
+    and filters still reach the scan, and Spark sorts before a round-robin
+    repartition, so a retried task gets the same rows.  Scans with enough
+    splits, which is every large input, are returned unchanged: no shuffle
+    is added."""
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:
         return df
-    return df.repartition(slots, *df.columns)
+    return df.repartition(slots)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
