@@ -105,3 +105,14 @@ def apply_patches(rows: DataFrame, patch_rows: DataFrame) -> DataFrame:
         F.when(dated, F.col("last_dates.start")).otherwise(F.col("start")).alias("start"),
         F.when(patched, F.col("last.title")).otherwise(F.col("title")).alias("title"),
     )
+
+
+def find_by_key(rows: DataFrame, record_id: int) -> DataFrame:
+    """The row with ``record_id``, or no row.  The equality filter reaches the
+    scan (and row-group statistics) of a Parquet table."""
+    return rows.filter(F.col("id") == F.lit(record_id)).limit(1)
+
+
+def find_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose id is among ``keys.id``."""
+    return rows.join(keys.select("id").distinct(), "id", "left_semi")

@@ -37,6 +37,13 @@ class TextTable:
         ]
         write_delimited(rows.select(*[c.alias(f.name) for c, f in zip(cols, self.schema.fields)]), self.path)
 
+    def insert_values(self, columns: list[str], values: list[tuple]) -> None:
+        """Insert literal rows by column list, as ``INSERT INTO t (...) VALUES
+        (...)`` does; the caller supplies ids."""
+        types = {f.name: f.dataType for f in self.schema.fields}
+        schema = ", ".join(f"`{c}` {types[c].simpleString()}" for c in columns)
+        self.append(self.spark.createDataFrame(values, schema))
+
     def clear(self) -> None:
         """Delete every row, keeping the table, its location and its schema."""
         self.spark.createDataFrame([], "value string").write.mode("overwrite").text(self.path)
