@@ -94,3 +94,29 @@ def test_replay_without_deletes_or_late_updates_matches_updates(spark, case):
     deleted = {int(ITEM.match(r.path).group(1)) for r in reqs if r.method == "DELETE" and ITEM.match(r.path or "")}
     created = {r.id for r in requests.create_records_with_ids(spark, base).collect()}
     assert set(replayed) == (set(rows) | created) - deleted
+
+
+def test_replay_matches_step_by_step_replay(spark, case):
+    base, reqs, rows = case
+    state = {k: dict(v) for k, v in rows.items()}
+    next_id = (max(rows) if rows else 0) + 1
+    for r in _ordered(reqs):
+        m = ITEM.match(r.path or "")
+        if r.method == "POST" and r.path == "/todo":
+            rec = brute.decode(r.body)
+            if rec[-1] == "malformed":
+                continue
+            state[next_id] = {"id": next_id, "title": rec[1], "description": rec[2], "done": rec[3], "start": rec[4], "due": rec[5]}
+            next_id += 1
+        elif r.method == "PUT" and m and int(m.group(1)) in state:
+            rec = brute.decode(r.body)
+            if rec[-1] == "malformed":
+                continue
+            row = state[int(m.group(1))]
+            row["title"], row["description"], row["done"] = rec[1], rec[2], rec[3]
+            if _has_due_date(r.body):
+                row["start"], row["due"] = rec[4], rec[5]
+        elif r.method == "DELETE" and m:
+            state.pop(int(m.group(1)), None)
+    got = {r.id: r.asDict() for r in requests.request_log_replay(spark, base).collect()}
+    assert got == state
