@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import bag_diff, duckdb_rows, spark_rows
-from stowline.plans import cdc, cdc_sql, requests, rows, rows_sql
+from stowline.plans import cdc, cdc_sql, messages, messages_sql, requests, rows, rows_sql
 
 CASES = [
     (cdc.cdc_change_log, cdc_sql.CHANGE_LOG_SQL),
@@ -31,6 +31,8 @@ CASES = [
     (rows.load_dump_files, rows_sql.LOAD_DUMP_SQL),
     (requests.find_records_by_key, rows_sql.FIND_BY_KEY_SQL),
     (requests.delete_records_by_key, rows_sql.DELETE_BY_KEY_SQL),
+    (messages.decode_message_keys, messages_sql.DECODE_KEYS_SQL),
+    (rows.encode_message_keys, messages_sql.ENCODE_KEYS_SQL),
 ]
 
 
