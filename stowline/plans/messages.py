@@ -76,7 +76,9 @@ def stream_messages_to_console(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_folder(spark, "stream_to_console")
     source = _stream(spark, base_dir)
     source.printSchema()
-    q = jobs.print_batches(messages.raw_messages(source), f"{root}/capture", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW)
+    q = jobs.print_batches(
+        messages.raw_messages(source), f"{root}/capture", f"{root}/checkpoint", trigger=jobs.AVAILABLE_NOW, show_schema=False
+    )
     q.awaitTermination()
     return spark.read.parquet(f"{root}/capture").drop("batch")
 

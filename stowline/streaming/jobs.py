@@ -113,13 +113,20 @@ def await_fan_out(spark: SparkSession, queries: list[StreamingQuery]) -> None:
 
 
 def print_batches(
-    stream: DataFrame, capture: str, checkpoint: str, rows_per_batch: int = 20, trigger: dict | None = None
+    stream: DataFrame,
+    capture: str,
+    checkpoint: str,
+    rows_per_batch: int = 20,
+    trigger: dict | None = None,
+    show_schema: bool = True,
 ) -> StreamingQuery:
-    """Console inspection: print the source schema once, then each
-    micro-batch (up to ``rows_per_batch`` rows of it, as Spark's console sink
-    does), and keep every row of every batch in ``capture`` for reading
-    back.  A batch replayed after a restart overwrites its own capture."""
-    stream.printSchema()
+    """Console inspection: print the stream's schema once (unless the caller
+    printed its source's), then each micro-batch (up to ``rows_per_batch``
+    rows of it, as Spark's console sink does), and keep every row of every
+    batch in ``capture`` for reading back.  A batch replayed after a restart
+    overwrites its own capture."""
+    if show_schema:
+        stream.printSchema()
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------- batch {batch_id} --------")

@@ -69,3 +69,13 @@ def test_registered_tables_count_stored_rows(spark, base):
 def test_parse_dates_flags_bad_texts(spark, base):
     for r in lines.parse_date_columns(spark, base).collect():
         assert r.bad == ((r.start_text is not None and r.start is None) or (r.due_text is not None and r.due is None))
+
+
+def test_missing_store_reads_as_no_rows(spark):
+    from stowline.session import work_folder
+    from stowline.sources.jsonl import read_store
+
+    missing = work_folder(spark, "never_written")
+    df = read_store(spark, missing)
+    assert df.count() == 0
+    assert "error" in df.columns
