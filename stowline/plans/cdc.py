@@ -34,8 +34,9 @@ def _mirror(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdc_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append-only history: one flattened row per distinct change event of
     the listed source schemas, appended to a history table."""
-    changes = cdc.distinct_events(cdc.without_tombstones(_changes(spark, base_dir)))
-    layout = cdc.derive_layout(changes)
+    raw = _changes(spark, base_dir)
+    layout = cdc.derive_layout(raw)
+    changes = cdc.distinct_events(cdc.without_tombstones(raw))
     history = cdc.change_rows(changes, layout).select(*cdc.mirror_columns(layout))
     out = work_folder(spark, "cdc_change_log")
     history.write.mode("append").parquet(out)
@@ -107,8 +108,9 @@ def cdc_schema_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdc_out_of_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes that arrived after a newer change of their key, which the
     mirror therefore ignores."""
-    changes = cdc.distinct_events(cdc.without_tombstones(_changes(spark, base_dir)))
-    layout = cdc.derive_layout(changes)
+    raw = _changes(spark, base_dir)
+    layout = cdc.derive_layout(raw)
+    changes = cdc.distinct_events(cdc.without_tombstones(raw))
     rows = cdc.change_rows(changes, layout, keep=("topic", "partition", "offset"))
     return cdc.late_changes(rows).select(
         "id", "__lsn", "__op", "__source_ts_ms", "partition", "offset", "newer_lsn"
