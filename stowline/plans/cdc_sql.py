@@ -102,3 +102,24 @@ SELECT id,
        CASE WHEN NOT in_t THEN 'only_mirror' WHEN NOT in_m THEN 'only_table' ELSE 'differs' END AS status,
        CASE WHEN in_m AND in_t THEN diffs END AS diff_columns
 FROM j WHERE NOT in_m OR NOT in_t OR len(diffs) > 0"""
+
+SCHEMA_HISTORY_SQL = """WITH ev AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value FROM todo_changes WHERE value IS NOT NULL
+), s AS (
+  SELECT json_extract_string(value, '$.payload.source.schema') AS source_schema,
+         json_extract_string(value, '$.payload.source.table') AS source_table,
+         CAST(json_extract_string(value, '$.payload.source.ts_ms') AS BIGINT) AS ts,
+         CAST(json_extract(value, '$.schema.fields') AS JSON[]) AS vf,
+         CAST(json_extract(key, '$.schema.fields') AS JSON[]) AS kf
+  FROM ev
+), c AS (
+  SELECT source_schema, source_table, ts,
+         list_transform(
+           CAST(json_extract(list_filter(vf, lambda f: json_extract_string(f, '$.field') IN ('after', 'before'))[1], '$.fields') AS JSON[]),
+           lambda f: json_extract_string(f, '$.field')) AS columns,
+         list_transform(kf, lambda f: json_extract_string(f, '$.field')) AS key_columns
+  FROM s
+)
+SELECT source_schema, source_table, columns, min(key_columns) AS key_columns,
+       min(ts) AS first_ts_ms, max(ts) AS last_ts_ms, count(*) AS events
+FROM c GROUP BY source_schema, source_table, columns"""

@@ -13,6 +13,7 @@ from stowline.plans import cdc, cdc_sql, messages, messages_sql, requests, rows,
 CASES = [
     (cdc.cdc_change_log, cdc_sql.CHANGE_LOG_SQL),
     (cdc.cdc_mirror, cdc_sql.MIRROR_SQL),
+    (cdc.cdc_schema_history, cdc_sql.SCHEMA_HISTORY_SQL),
     (cdc.cdc_live_rows, cdc_sql.LIVE_ROWS_SQL),
     (cdc.cdc_deleted_rows, cdc_sql.DELETED_ROWS_SQL),
     (cdc.cdc_mirror_from_snapshot, cdc_sql.MIRROR_FROM_SNAPSHOT_SQL),
