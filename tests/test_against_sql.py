@@ -34,6 +34,11 @@ CASES = [
     (requests.delete_records_by_key, rows_sql.DELETE_BY_KEY_SQL),
     (messages.decode_message_keys, messages_sql.DECODE_KEYS_SQL),
     (rows.encode_message_keys, messages_sql.ENCODE_KEYS_SQL),
+    (messages.split_message_fragments, messages_sql.SPLIT_FRAGMENTS_SQL),
+    (messages.stream_messages_to_raw_table, messages_sql.RAW_MESSAGES_SQL),
+    (messages.stream_messages_to_console, messages_sql.RAW_MESSAGES_SQL),
+    (messages.stream_resume_after_stop, messages_sql.RAW_MESSAGES_SQL),
+    (messages.stream_relay_messages, messages_sql.RELAYED_MESSAGES_SQL),
 ]
 
 
