@@ -123,3 +123,8 @@ SCHEMA_HISTORY_SQL = """WITH ev AS (
 SELECT source_schema, source_table, columns, min(key_columns) AS key_columns,
        min(ts) AS first_ts_ms, max(ts) AS last_ts_ms, count(*) AS events
 FROM c GROUP BY source_schema, source_table, columns"""
+
+REGISTERED_TABLE_COUNTS_SQL = f"""WITH {MIRROR_CTE}
+SELECT 'spark_messages' AS table_name, count(*) AS row_count FROM todo_messages
+UNION ALL SELECT 'spark_todos', count(*) FROM todo_messages
+UNION ALL SELECT 'debezium_todos', count(*) FROM mirror"""

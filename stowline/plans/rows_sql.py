@@ -75,3 +75,14 @@ FROM g LEFT JOIN todo_rows t ON g.id = t.id WHERE g.id IS NOT NULL"""
 DELETE_BY_KEY_SQL = f"""WITH d AS ({_ITEM_REQUESTS.format(method='DELETE')})
 SELECT id, description, done, due, start, title FROM todo_rows
 WHERE id NOT IN (SELECT id FROM d WHERE id IS NOT NULL)"""
+
+# A cleared text table keeps its columns and holds no rows.
+CLEARED_TEXT_TABLE_SQL = """SELECT CAST(NULL AS BIGINT) AS id, CAST(NULL AS VARCHAR) AS description,
+       CAST(NULL AS VARCHAR) AS done, CAST(NULL AS DATE) AS due, CAST(NULL AS DATE) AS startdate,
+       CAST(NULL AS VARCHAR) AS title
+WHERE false"""
+
+# A lossless dump round trip leaves no surplus row on either side.
+DUMP_ROUND_TRIP_DIFF_SQL = """SELECT CAST(NULL AS VARCHAR) AS side, id, description, done, due, start, title,
+       CAST(NULL AS BIGINT) AS surplus
+FROM todo_rows WHERE false"""

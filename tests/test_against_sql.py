@@ -35,6 +35,9 @@ CASES = [
     (messages.decode_message_keys, messages_sql.DECODE_KEYS_SQL),
     (rows.encode_message_keys, messages_sql.ENCODE_KEYS_SQL),
     (messages.split_message_fragments, messages_sql.SPLIT_FRAGMENTS_SQL),
+    (messages.register_lake_tables, cdc_sql.REGISTERED_TABLE_COUNTS_SQL),
+    (rows.clear_text_table, rows_sql.CLEARED_TEXT_TABLE_SQL),
+    (rows.dump_round_trip_diff, rows_sql.DUMP_ROUND_TRIP_DIFF_SQL),
     (messages.stream_messages_to_raw_table, messages_sql.RAW_MESSAGES_SQL),
     (messages.stream_messages_to_console, messages_sql.RAW_MESSAGES_SQL),
     (messages.stream_resume_after_stop, messages_sql.RAW_MESSAGES_SQL),
