@@ -24,6 +24,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -209,22 +210,22 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
         low, high = (f.reduceat(ids, first) if len(first) else ids for f in (np.minimum, np.maximum))
         one = order[first]
         to = bucket(keys[one])
-        rows = _split(to, {"keys": keys[one], "names": name[one], "low": low, "high": high, "counts": count[one]})
+        rows = _split(to, {"keys": keys[one], "names": name[one], "low": low, "more": high - low, "counts": count[one]})
         by_bucket = one[np.argsort(to, kind="stable")]
         size = count[by_bucket] + length - 1
         text = held.data[_ranges(at[by_bucket], size)].tobytes()
         ends = np.cumsum(size)[np.append(_starts(np.sort(to))[1:], len(to)) - 1] if len(to) else []
         cuts = [0, *map(int, ends)]
-        rows["data"] = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+        rows["data"] = [zstandard.compress(text[a:b]) for a, b in zip(cuts, cuts[1:])]
         columns = {"bucket": pa.array(rows.pop("to"), pa.int32())}
         columns["part"] = pa.array([key[0].as_py()] * len(columns["bucket"]), pa.int32())
         return pa.table(columns | {name: pa.array(values, pa.binary()) for name, values in rows.items()})
 
     def compare_segments(table: pa.Table) -> pa.Table:
         keys, names = _column(table, "keys", np.uint64), _column(table, "names", np.uint64)
-        low, high, counts = (_column(table, name, np.int64) for name in ("low", "high", "counts"))
+        low, more, counts = (_column(table, name, np.int64) for name in ("low", "more", "counts"))
         part = np.repeat(table["part"].to_numpy(), [len(x) // 8 for x in table["keys"].to_pylist()])
-        data = _column(table, "data", np.uint8)
+        data = np.frombuffer(b"".join(map(zstandard.decompress, table["data"].to_pylist())), np.uint8)
         size = counts + length - 1
         order = np.argsort(names, kind="stable")
         first = _starts(names[order])
@@ -239,7 +240,7 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
         ends = np.append(begin[1:], 0)
         last = run_first + runs - 1
         ends[last] = size[one] - length + 1
-        useful = least[run] < high[row]
+        useful = least[run] < low[row] + more[row]
         row, run = row[useful], run[useful]
         rows = _split(part[row], {"names": names[row], "begin": begin[run], "end": ends[run], "least": least[run]})
         part_column = pa.array(rows.pop("to"), pa.int32())
@@ -273,7 +274,7 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     shared = keys.groupBy("bucket").applyInArrow(share_keys, "part int, keys binary")
     segments = by_part.cogroup(shared.groupBy("part")).applyInArrow(
         send_segments,
-        "bucket int, part int, keys binary, names binary, low binary, high binary, counts binary, data binary",
+        "bucket int, part int, keys binary, names binary, low binary, more binary, counts binary, data binary",
     )
     results = segments.groupBy("bucket").applyInArrow(
         compare_segments, "part int, names binary, begin binary, end binary, least binary"
