@@ -40,6 +40,17 @@ LEADING_COLUMNS = ("id", "title", "description", "done", "due", "start")
 METADATA_COLUMNS = ("__op", "__table", "__source_ts_ms", "__db", "__deleted", "__lsn")
 ORDER_COLUMNS = ("__source_ts_ms", "__lsn")
 DEFAULT_SCHEMAS = ("public",)
+DEFAULT_TABLE = "todos"
+# Columns that the default table's mirror always has, events or not.
+DECLARED_FIELDS = (
+    ("id", "int64", None),
+    ("title", "string", None),
+    ("description", "string", None),
+    ("done", "boolean", None),
+    ("due", "int32", DAYS_SINCE_EPOCH),
+    ("start", "int32", DAYS_SINCE_EPOCH),
+    ("priority", "int32", None),
+)
 EVENT_IDENTITY = ("topic", "partition", "offset")
 
 _FIELD = "STRUCT<field: STRING, type: STRING, optional: BOOLEAN, name: STRING>"
@@ -93,8 +104,8 @@ def distinct_events(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(list(EVENT_IDENTITY))
 
 
-def event_schemas(changes: DataFrame) -> DataFrame:
-    """Per event: source schema and table, source time, the row columns (as
+def event_schemas(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per event: the columns in ``keep``, source schema and table, source time, the row columns (as
     listed by the value schema's row struct) with their types, and the key
     columns."""
     value_schema = F.from_json(F.col("value"), _SCHEMA_ONLY)["schema"]["fields"]
@@ -102,6 +113,7 @@ def event_schemas(changes: DataFrame) -> DataFrame:
     source = F.from_json(F.col("value"), f"payload STRUCT<source: {_SOURCE.simpleString()}>")["payload"]["source"]
     row_struct = F.filter(value_schema, lambda f: f["field"].isin("after", "before"))
     return changes.select(
+        *keep,
         source["schema"].alias("source_schema"),
         source["table"].alias("source_table"),
         source["ts_ms"].alias("ts_ms"),
@@ -113,7 +125,7 @@ def event_schemas(changes: DataFrame) -> DataFrame:
 def schema_history(changes: DataFrame) -> DataFrame:
     """One row per (source schema, table, column list): key columns, first
     and last source time, and the number of events with that schema."""
-    events = event_schemas(distinct_events(without_tombstones(changes)))
+    events = distinct_events(event_schemas(without_tombstones(changes), EVENT_IDENTITY))
     return (
         events.withColumn("columns", F.transform("row_fields", lambda f: f["field"]))
         .groupBy("source_schema", "source_table", "columns")
@@ -126,42 +138,61 @@ def schema_history(changes: DataFrame) -> DataFrame:
     )
 
 
-def derive_layout(changes: DataFrame) -> RowLayout:
-    """The union of the row columns of all events and the key columns.
+def derive_layouts(changes: DataFrame) -> dict[tuple[str, str], RowLayout]:
+    """The layout of every captured table, by (schema, table): the union of the
+    row columns in its events, and its key columns.
 
-    Only the distinct column definitions reach the driver (a handful).
-    Columns may be added over time (they are nullable for older rows); a
-    column whose type changes is refused."""
+    Only the distinct column definitions reach the driver (a handful per
+    table).  Columns may be added over time (they are nullable for older rows);
+    a column whose type changes within one table is refused."""
     events = event_schemas(without_tombstones(changes))
+    table = ("source_schema", "source_table")
     defs = (
-        events.select(F.posexplode("row_fields").alias("pos", "f"), "key_columns")
-        .select("pos", F.col("f.field").alias("name"), F.col("f.type").alias("type"), F.col("f.name").alias("logical"), "key_columns")
-        .groupBy("name", "type", "logical")
-        .agg(F.max("pos").alias("pos"), F.min("key_columns").alias("key_columns"))
+        events.select(*table, F.posexplode("row_fields").alias("pos", "f"), "key_columns")
+        .groupBy(*table, F.col("f.field").alias("name"), F.col("f.type").alias("type"), F.col("f.name").alias("logical"))
+        .agg(F.min("pos").alias("pos"), F.min("key_columns").alias("key_columns"))
+        .orderBy(*table, "pos", "name")
         .collect()
     )
-    types: dict[str, tuple[str, str | None]] = {}
-    order: dict[str, int] = {}
-    key: tuple[str, ...] = ()
+    fields: dict[tuple[str, str], dict[str, tuple[str, str | None]]] = {}
+    keys: dict[tuple[str, str], tuple[str, ...]] = {}
     for d in defs:
-        if d["name"] in types and types[d["name"]] != (d["type"], d["logical"]):
-            raise ValueError(f"column {d['name']} changed type: {types[d['name']]} and {(d['type'], d['logical'])}")
-        types[d["name"]] = (d["type"], d["logical"])
-        order[d["name"]] = min(order.get(d["name"], d["pos"]), d["pos"])
-        key = key or tuple(d["key_columns"] or ())
-    names = sorted(types, key=lambda n: (order[n], n))
-    return RowLayout(tuple((n, *types[n]) for n in names), key or ("id",))
+        own = fields.setdefault((d["source_schema"], d["source_table"]), {})
+        kind = (d["type"], d["logical"])
+        if own.setdefault(d["name"], kind) != kind:
+            raise ValueError(f"column {d['name']} of {d['source_table']} changed type: {own[d['name']]} and {kind}")
+        keys.setdefault((d["source_schema"], d["source_table"]), tuple(d["key_columns"] or ("id",)))
+    return {
+        of: RowLayout(tuple((name, *kind) for name, kind in own.items()), keys[of]) for of, own in fields.items()
+    }
+
+
+def with_declared(layout: RowLayout | None, declared=DECLARED_FIELDS) -> RowLayout:
+    """``layout`` with the declared columns that no event has carried yet."""
+    found = layout.fields if layout else ()
+    known = {name for name, _, _ in found}
+    return RowLayout(found + tuple(f for f in declared if f[0] not in known), layout.key if layout else ("id",))
+
+
+def derive_layout(
+    changes: DataFrame, schemas: tuple[str, ...] = DEFAULT_SCHEMAS, table: str = DEFAULT_TABLE
+) -> RowLayout:
+    """The layout of one table: its declared columns and all that its events add."""
+    layouts = derive_layouts(changes)
+    found = [layouts[schema, table] for schema in schemas if (schema, table) in layouts]
+    return with_declared(found[0] if found else None)
 
 
 def change_rows(
     changes: DataFrame,
     layout: RowLayout,
-    schemas: tuple[str, ...] | None = DEFAULT_SCHEMAS,
+    schemas: tuple[str, ...] = DEFAULT_SCHEMAS,
     keep: tuple[str, ...] = (),
+    table: str = DEFAULT_TABLE,
 ) -> DataFrame:
-    """Flatten events into row images with change metadata: the old image for
+    """Flatten one table's events into row images with change metadata: the old image for
     a delete, else the new one; ``__deleted`` is true exactly for deletes.
-    ``schemas`` lists the source schemas to keep (None keeps all)."""
+    ``schemas`` lists the source schemas to keep."""
     image = layout.image_type()
     payload_type = T.StructType(
         [
@@ -175,8 +206,7 @@ def change_rows(
     parsed = without_tombstones(changes).select(
         *keep, F.inline(F.array(F.struct(F.from_json(F.col("value"), envelope)["payload"].alias("p"))))
     )
-    if schemas is not None:
-        parsed = parsed.filter(F.col("p.source.schema").isin(*schemas))
+    parsed = parsed.filter(F.col("p.source.schema").isin(*schemas) & (F.col("p.source.table") == table))
     deleted = F.col("p.op") == "d"
     row = F.when(deleted, F.col("p.before")).otherwise(F.col("p.after"))
     return parsed.select(
@@ -231,13 +261,6 @@ def snapshot_seed(table_rows: DataFrame, layout: RowLayout, table: str = "todos"
     )
 
 
-def destination(namespace: str = "debezium", prefix: str = "debeziumcdc_") -> Column:
-    """'<namespace>.<prefix><server>_<schema>_<table>' of a change row."""
-    return F.concat(
-        F.lit(f"{namespace}.{prefix}"), F.col("__server"), F.lit("_"), F.col("__schema"), F.lit("_"), F.col("__table")
-    )
-
-
 # Offsets fall into blocks of 2**16 per topic partition: the newest change
 # seen before each arrival is a running maximum over blocks, then within one,
 # so no task holds every change of a hot key.

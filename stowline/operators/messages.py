@@ -73,7 +73,7 @@ def key_mismatches(topic: DataFrame) -> DataFrame:
         F.inline(F.array(F.struct(json_fields(utf8_text(F.col("value"))).alias("_fields")))),
     ).filter(F.col("_fields").isNotNull())
     id_text = field(F.col("_fields"), "id")
-    value_id = F.when(id_text.rlike(r"^-?[0-9]+$"), id_text.try_cast("bigint"))
+    value_id = F.when(id_text.rlike(r"^-?[0-9]+\z"), id_text.try_cast("bigint"))
     return (
         parsed.select("partition", "offset", "key_id", value_id.alias("value_id"))
         .filter(~F.col("key_id").eqNullSafe(F.col("value_id")))

@@ -11,7 +11,7 @@ from stowline.operators.decode import decode_json
 from stowline.operators.numbering import number_rows
 
 COLLECTION_PATH = "/todo"
-ITEM_PATH = r"^/todo/([0-9]+)$"
+ITEM_PATH = r"^/todo/([0-9]+)\z"
 REQUEST_ORDER = ("received_at", "request_id")
 _REQUEST_KEEP = ("request_id", "received_at", "method", "path_id")
 

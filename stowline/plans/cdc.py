@@ -20,10 +20,10 @@ def _changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "todo_changes")
 
 
-def _rows_and_layout(spark: SparkSession, base_dir: str, schemas=cdc.DEFAULT_SCHEMAS, keep=()):
+def _rows_and_layout(spark: SparkSession, base_dir: str, keep=()):
     changes = _changes(spark, base_dir)
     layout = cdc.derive_layout(changes)
-    return cdc.change_rows(changes, layout, schemas, keep), layout
+    return cdc.change_rows(changes, layout, keep=keep), layout
 
 
 def _mirror(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,10 +34,8 @@ def _mirror(spark: SparkSession, base_dir: str) -> DataFrame:
 def cdc_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append-only history: one flattened row per distinct change event of
     the listed source schemas, appended to a history table."""
-    raw = _changes(spark, base_dir)
-    layout = cdc.derive_layout(raw)
-    changes = cdc.distinct_events(cdc.without_tombstones(raw))
-    history = cdc.change_rows(changes, layout).select(*cdc.mirror_columns(layout))
+    rows, layout = _rows_and_layout(spark, base_dir, keep=cdc.EVENT_IDENTITY)
+    history = cdc.distinct_events(rows).select(*cdc.mirror_columns(layout))
     out = work_folder(spark, "cdc_change_log")
     history.write.mode("append").parquet(out)
     return spark.read.parquet(out)
@@ -76,24 +74,41 @@ def due_date_groups_from_mirror(spark: SparkSession, base_dir: str) -> DataFrame
     return ids_by_date(cdc_live_rows(spark, base_dir))
 
 
-def cdc_routed_tables(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each source table's changes mirrored into its own destination table,
-    named '<namespace>.<prefix><server>_<schema>_<table>'.  Destinations are
-    partitions of one output overwritten dynamically, so a destination absent
-    from a run keeps its last complete state."""
-    rows, layout = _rows_and_layout(spark, base_dir, schemas=None)
-    routed = rows.withColumn("destination", cdc.destination())
-    cols = cdc.mirror_columns(layout)
-    mirrors = cdc.latest_per_key(routed.select("destination", *cols), ["destination", *layout.key])
-    out = work_folder(spark, "cdc_routed_tables")
-    (
-        mirrors.select("destination", *cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("destination")
-        .parquet(out)
-    )
-    return spark.read.parquet(out).select("destination", *cols)
+def write_mirrors(
+    changes: DataFrame, root: str, namespace: str = "debezium", prefix: str = "debeziumcdc_"
+) -> dict[str, str]:
+    """Mirror every captured table into a table of its own under ``root`` and
+    return the locations by name, '<namespace>.<prefix><server>_<schema>_<table>'.
+
+    Each mirror has its own table's columns.  One that got no events keeps its
+    last complete state."""
+    source = F.from_json("value", "payload STRUCT<source: STRUCT<name: STRING, schema: STRING, table: STRING>>")
+    captured = cdc.without_tombstones(changes).select(source["payload"]["source"].alias("s")).select("s.*").distinct()
+    layouts = cdc.derive_layouts(changes)
+    locations = {}
+    for server, schema, table in sorted(map(tuple, captured.collect())):  # one row per captured table
+        layout = layouts[schema, table]
+        if table == cdc.DEFAULT_TABLE:
+            layout = cdc.with_declared(layout)
+        rows = cdc.change_rows(changes, layout, (schema,), table=table).filter(F.col("__server") == server)
+        name = f"{namespace}.{prefix}{server}_{schema}_{table}"
+        cdc.mirror(rows, layout).write.mode("overwrite").parquet(f"{root}/{name}")
+        locations[name] = f"{root}/{name}"
+    return locations
+
+
+def cdc_routed_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Each source table's changes mirrored into its own destination table
+    under ``root``; returns the rows of all that this run wrote."""
+    changes = _changes(spark, base_dir)
+    locations = write_mirrors(changes, root or work_folder(spark, "cdc_routed_tables"))
+    layout = cdc.with_declared(None)
+    columns = cdc.mirror_columns(layout)
+    out = cdc.mirror(cdc.change_rows(changes.limit(0), layout), layout).select(F.lit("").alias("destination"), *columns)
+    for name, location in locations.items():
+        rows = spark.read.parquet(location).withColumn("destination", F.lit(name))
+        out = out.unionByName(rows, allowMissingColumns=True)
+    return out
 
 
 def cdc_schema_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,18 +116,17 @@ def cdc_schema_history(spark: SparkSession, base_dir: str) -> DataFrame:
     with when each version was first and last seen.  A changed column type
     is refused."""
     changes = _changes(spark, base_dir)
-    cdc.derive_layout(changes)
+    cdc.derive_layouts(changes)
     return cdc.schema_history(changes)
 
 
 def cdc_out_of_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes that arrived after a newer change of their key, which the
     mirror therefore ignores."""
-    raw = _changes(spark, base_dir)
-    layout = cdc.derive_layout(raw)
-    changes = cdc.distinct_events(cdc.without_tombstones(raw))
-    rows = cdc.change_rows(changes, layout, keep=("topic", "partition", "offset"))
-    return cdc.late_changes(rows).select(
+    rows, _ = _rows_and_layout(spark, base_dir, keep=cdc.EVENT_IDENTITY)
+    columns = ("id", "__lsn", "__op", "__source_ts_ms")
+    events = cdc.distinct_events(rows.select(*cdc.EVENT_IDENTITY, *columns))
+    return cdc.late_changes(events).select(
         "id", "__lsn", "__op", "__source_ts_ms", "partition", "offset", "newer_lsn"
     )
 
