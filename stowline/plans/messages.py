@@ -53,7 +53,7 @@ def stream_raw_and_parsed(
     parsed = jobs.append_to_files(
         messages.parsed_messages(source), f"{root}/parsed", f"{root}/parsed_checkpoint", trigger
     )
-    jobs.await_fan_out(spark, [raw, parsed])
+    jobs.await_fan_out([raw, parsed])
     return f"{root}/raw", f"{root}/parsed"
 
 

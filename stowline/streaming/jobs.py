@@ -101,12 +101,11 @@ def relay_to_topic(
     return writer.format(fmt).option("path", location).start()
 
 
-def await_fan_out(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until any query stops, then for the others."""
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        q.awaitTermination()
-    spark.streams.resetTerminated()
+def await_fan_out(queries: list[StreamingQuery], poll_seconds: float = 0.1) -> None:
+    """Wait until any of ``queries`` stops, then for the others, then raise the
+    first error among them.  Other streams of the session have no effect."""
+    while any(q.isActive for q in queries):
+        time.sleep(poll_seconds)
     for q in queries:
         if q.exception():
             raise q.exception()
@@ -116,22 +115,21 @@ def print_batches(
     stream: DataFrame,
     capture: str,
     checkpoint: str,
-    rows_per_batch: int = 20,
     trigger: dict | None = None,
     show_schema: bool = True,
 ) -> StreamingQuery:
     """Console inspection: print the stream's schema once (unless the caller
-    printed its source's), then each micro-batch (up to ``rows_per_batch``
-    rows of it, as Spark's console sink does), and keep every row of every
-    batch in ``capture`` for reading back.  A batch replayed after a restart
+    printed its source's), then every row of each micro-batch, and keep the rows
+    in ``capture`` for reading back.  The driver holds one partition at a time.  A batch replayed after a restart
     overwrites its own capture."""
     if show_schema:
         stream.printSchema()
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------- batch {batch_id} --------")
-        batch.show(rows_per_batch, truncate=False)
         batch.write.mode("overwrite").parquet(f"{capture}/batch={batch_id}")
+        for row in batch.sparkSession.read.parquet(f"{capture}/batch={batch_id}").toLocalIterator():
+            print(*row, sep="\t")
 
     writer = stream.writeStream.foreachBatch(show).option("checkpointLocation", _require_checkpoint(checkpoint))
     if trigger:
@@ -187,8 +185,6 @@ def add_counts(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataF
 def mirror_merge(old: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Merge rule of the change mirror: the batch's change rows (columns from
     its own event schemas) over the old mirror, latest change per key."""
-    if batch.isEmpty():
-        return old if old is not None else batch.sparkSession.createDataFrame([], "id bigint")
     layout = cdc.derive_layout(batch)
     rows = cdc.change_rows(batch, layout).select(*cdc.mirror_columns(layout))
     both = rows if old is None else old.unionByName(rows, allowMissingColumns=True)

@@ -1,16 +1,19 @@
 """A table rewritten micro-batch by micro-batch, with atomic versions.
 
 Batch ``n`` reads the latest version committed before ``n``, merges its
-rows, writes version ``n`` into its own folder and only then records the
-commit.  A retried batch rebuilds the same version from the same
-predecessor, so retries and replays change nothing, and readers, who follow
-the commit records, never see a half-written version.
+rows, writes version ``n`` into a folder of its own and only then records the
+commit, which names the folder.  Every attempt takes a new folder, and a version
+that is committed is never written again.  So retries and replays change
+nothing, and readers, who follow the commit records, keep what they opened.
 
 Every version is a full rewrite: right for tables that fit a batch job's
 budget.  Large mirrors belong in a table format with ``MERGE INTO``."""
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,31 +23,34 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
+    def _commits(self) -> dict[int, str]:
+        """The folder of each committed version."""
         try:
-            commits = self.spark.read.schema("committed boolean, version int").json(f"{self.root}/commits")
-            return sorted(r["version"] for r in commits.select("version").distinct().collect())
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return []
+            commits = self.spark.read.schema("folder string, version int").json(f"{self.root}/commits")
+            return {r["version"]: r["folder"] for r in commits.collect()}
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return {}
             raise
 
     def latest_before(self, version: int) -> int | None:
-        earlier = [v for v in self._versions() if v < version]
-        return earlier[-1] if earlier else None
+        return max((v for v in self._commits() if v < version), default=None)
 
     def current_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        return max(self._commits(), default=None)
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        version = self.current_version() if version is None else version
+        commits = self._commits()
+        version = max(commits, default=None) if version is None else version
         if version is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/v{version}")
+        return self.spark.read.parquet(f"{self.root}/{commits[version]}")
 
     def commit(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v{version}")
-        self.spark.range(1).select(F.lit(True).alias("committed")).write.mode("overwrite").json(
+        if version in self._commits():
+            return
+        folder = f"v{version}-{uuid.uuid4().hex}"
+        df.write.parquet(f"{self.root}/{folder}")
+        self.spark.range(1).select(F.lit(folder).alias("folder")).write.mode("overwrite").json(
             f"{self.root}/commits/version={version}"
         )
