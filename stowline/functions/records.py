@@ -30,7 +30,7 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 # Every JSON value read as text keeps all names, so unknown fields and
 # explicit nulls stay visible.
 _FIELD_MAP = "MAP<STRING, STRING>"
-_INTEGER = r"^-?[0-9]+$"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def derive_done(start: Column, due: Column, done: Column) -> Column:

@@ -4,28 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+SCAN_PARTITIONS = "stowline.scanPartitions"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def balance(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has task slots.
-
-    A table stored as one unsplittable file is read by one task, which then
-    parses every row alone.  Such scans are spread round-robin over the
-    default parallelism.  The repartition names no column, so column pruning
-    and filters still reach the scan, and Spark sorts before a round-robin
-    repartition, so a retried task gets the same rows.  Scans with enough
-    splits, which is every large input, are returned unchanged: no shuffle
-    is added."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan round-robin over as many partitions as the session setting
+    ``stowline.scanPartitions`` names; unset, as by default, nothing is
+    shuffled.  The setting helps where inputs are single unsplittable files,
+    which one task would read and parse alone."""
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """One input table; column pruning and filters reach the Parquet scan."""
     df = spark.read.parquet(table_path(base_dir, name))
-    return balance(df) if spread else df
+    return spread_scan(df) if spread else df

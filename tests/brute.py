@@ -15,7 +15,7 @@ DATE_RE = re.compile(r"^[0-9]{4}-(0[1-9]|1[0-2])-(0[1-9]|[12][0-9]|3[01])$")
 def wire_date(text):
     if text is None:
         return None, False
-    if not isinstance(text, str) or not DATE_RE.match(text):
+    if not isinstance(text, str) or not DATE_RE.fullmatch(text):
         return None, True
     y, m, d = int(text[:4]), int(text[5:7]), int(text[8:10])
     if y == 0:
