@@ -62,6 +62,15 @@ def key_statuses(topic: DataFrame) -> DataFrame:
     )
 
 
+def with_value_id(topic: DataFrame) -> DataFrame:
+    """``topic`` with ``value_id``, the integer ``id`` inside a value that is a
+    JSON object, else null."""
+    fields = json_fields(utf8_text(F.col("value")))
+    parsed = topic.select(*topic.columns, F.inline(F.array(F.struct(field(fields, "id").alias("_id")))))
+    value_id = F.when(F.col("_id").rlike(r"^-?[0-9]+\z"), F.col("_id").try_cast("bigint"))
+    return parsed.withColumn("value_id", value_id).drop("_id")
+
+
 def key_mismatches(topic: DataFrame) -> DataFrame:
     """Messages whose value is a JSON object and whose key id differs from the
     value's integer ``id`` (null when absent or not an integer; two nulls are

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators import cdc
+from stowline.operators.numbering import number_rows
 from stowline.operators.records import ids_by_date
 from stowline.schemas import TEXT_TABLE
 from stowline.session import run_suffix, work_folder
@@ -131,6 +132,32 @@ def cdc_out_of_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def cdc_record_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version that a record has had, with the time span in which it was
+    current; a delete ends a version and starts none.
+
+    Changes are numbered in order of (id, time, position) over all tasks, and
+    each finds its successor by number, so no task orders a whole hot record."""
+    rows, layout = _rows_and_layout(spark, base_dir, keep=cdc.EVENT_IDENTITY)
+    events = cdc.distinct_events(rows).drop(*cdc.EVENT_IDENTITY)
+    numbered = number_rows(events, ["id", *cdc.ORDER_COLUMNS], 0, "number")
+    following = numbered.select(
+        (F.col("number") - 1).alias("number"),
+        F.col("id").alias("next_id"),
+        F.col("__source_ts_ms").alias("next_ms"),
+    )
+    return (
+        numbered.join(following, "number", "left")
+        .filter(~F.col("__deleted"))
+        .select(
+            *layout.columns(),
+            F.col("__source_ts_ms").alias("valid_from_ms"),
+            F.when(F.col("next_id") == F.col("id"), F.col("next_ms")).alias("valid_to_ms"),
+            "__lsn",
+        )
+    )
+
+
 def mirror_copy_to_text_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every mirror row, deleted ones too, inserted into the tab-separated
     text table by the column list (id, description, done, title); the

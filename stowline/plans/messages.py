@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.functions.keys import key_text
 from stowline.operators import cdc, messages
-from stowline.plans.cdc import _mirror
+from stowline.plans.cdc import _mirror, _rows_and_layout
 from stowline.session import run_suffix, work_folder
 from stowline.sinks.files import register_location
 from stowline.sources.tables import read_table
@@ -70,6 +71,56 @@ def stream_messages_to_parsed_table(spark: SparkSession, base_dir: str) -> DataF
     return spark.read.parquet(parsed)
 
 
+def stream_topic_multi_file(
+    spark: SparkSession, base_dir: str, raw_table: str | None = None, parsed_table: str | None = None
+) -> DataFrame:
+    """A topic stored as several files, consumed one file per micro-batch into
+    two catalog tables, which are created if absent; returns the raw one.
+    Without names the tables get fresh ones."""
+    root, suffix = work_folder(spark, "stream_topic_multi_file"), run_suffix()
+    raw_table = raw_table or f"topic_messages_{suffix}"
+    parsed_table = parsed_table or f"topic_todos_{suffix}"
+    source = _stream(spark, base_dir, "todo_topic_*", max_files=1)
+    targets = {raw_table: messages.raw_messages(source), parsed_table: messages.parsed_messages(source)}
+    jobs.await_fan_out(
+        [
+            jobs.append_to_table(rows, name, f"{root}/{name}", f"{root}/{name}_checkpoint", jobs.AVAILABLE_NOW)
+            for name, rows in targets.items()
+        ]
+    )
+    return spark.table(raw_table)
+
+
+def created_event_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids that were created in the database but never published, and ids that
+    were published but never captured.  Both sides are reduced to one row of
+    flags per id before they meet."""
+    published = messages.key_statuses(_topic(spark, base_dir)).filter(F.col("id").isNotNull())
+    flags = _rows_and_layout(spark, base_dir)[0].select(
+        "id", (F.col("__op") == "c").alias("created"), F.lit(True).alias("captured"), F.lit(False).alias("published")
+    )
+    flags = flags.union(published.select("id", F.lit(False), F.lit(False), F.lit(True)))
+    by_id = flags.groupBy("id").agg(*(F.bool_or(name).alias(name) for name in ("created", "captured", "published")))
+    status = F.when(F.col("created") & ~F.col("published"), "not_published").when(
+        F.col("published") & ~F.col("captured"), "not_captured"
+    )
+    return by_id.select("id", status.alias("status")).filter(F.col("status").isNotNull())
+
+
+def purge_deleted_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw and the parsed message table without the messages of records
+    that the mirror holds as deleted, found by their key or by the id in their
+    value; returns the raw table."""
+    root = work_folder(spark, "purge_deleted_records")
+    deleted = _mirror(spark, base_dir).filter(F.col("__deleted")).select(F.col("id").alias("gone"))
+    kept = messages.with_value_id(_topic(spark, base_dir))
+    kept = kept.join(deleted, key_text(F.col("key")) == F.col("gone").cast("string"), "left_anti")
+    kept = kept.join(deleted, F.col("value_id") == F.col("gone"), "left_anti")
+    messages.raw_messages(kept).write.parquet(f"{root}/raw")
+    messages.parsed_messages(kept).write.parquet(f"{root}/parsed")
+    return spark.read.parquet(f"{root}/raw")
+
+
 def stream_messages_to_console(spark: SparkSession, base_dir: str) -> DataFrame:
     """Print the topic's schema and each micro-batch of key and value text;
     returns every printed batch's rows."""

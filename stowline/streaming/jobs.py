@@ -77,11 +77,14 @@ def append_to_files(
     return writer.start()
 
 
-def append_to_table(stream: DataFrame, table: str, checkpoint: str, trigger: dict = EVERY_MINUTE) -> StreamingQuery:
-    """Append every micro-batch to a catalog table (created if absent)."""
+def append_to_table(
+    stream: DataFrame, table: str, path: str, checkpoint: str, trigger: dict = EVERY_MINUTE
+) -> StreamingQuery:
+    """Append every micro-batch to a catalog table, created at ``path`` if absent."""
     return (
         stream.writeStream.outputMode("append")
         .option("checkpointLocation", _require_checkpoint(checkpoint))
+        .option("path", path)
         .trigger(**trigger)
         .toTable(table)
     )
