@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.llm.suffixes import SPAN, PrefixHashes, _mix, sort_suffixes
+from stowline.llm.suffixes import SPAN, PrefixHashes, mix, sort_suffixes
 from stowline.llm.tables import columns_as
 
 GRAM = 20
@@ -70,7 +70,8 @@ class Segments(NamedTuple):
 def cut_segments(texts: Texts, length: int, names: bool = True) -> Segments:
     """All segments of all documents.  Where they are cut has no effect on what is found."""
     gram = min(GRAM, length)
-    found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))]
+    none, hashless = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    found: list[tuple[np.ndarray, ...]] = [(hashless, none, none, none, hashless)]
     whole = np.diff(texts.bounds) >= length
     opens = np.zeros(len(texts.data) + 1, dtype=np.int8)  # 1 where stretches begin to fit, -1 where they end
     np.add.at(opens, texts.bounds[:-1][whole], 1)
@@ -96,7 +97,7 @@ def cut_segments(texts: Texts, length: int, names: bool = True) -> Segments:
         at = np.repeat(at, pieces) + nth * LONGEST
         count = np.minimum(LONGEST, np.repeat(count, pieces) - nth * LONGEST)
         size = count + length - 1
-        name = _mix(hashes.of(at, size) + size.astype(np.uint64)) if names else np.zeros(len(at), np.uint64)
+        name = mix(hashes.of(at, size) + size.astype(np.uint64)) if names else np.zeros(len(at), np.uint64)
         doc = np.searchsorted(texts.bounds, at + start, side="right") - 1
         found.append((least[at], at + start, count, doc, name))
     return Segments(*(np.concatenate(column) for column in zip(*found)))
@@ -177,15 +178,18 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     texts = columns_as(docs, id=id_col, text=text_col)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // PART_BYTES + 1
-    dealt = texts.select(F.pmod(F.xxhash64("id", F.crc32(F.col("text").cast("binary"))), F.lit(parts)).cast("int").alias("part"), "id", "text")
+    spread = F.xxhash64("id", F.crc32(F.col("text").cast("binary")))
+    dealt = texts.select(F.pmod(spread, F.lit(parts)).cast("int").alias("part"), "id", "text")
 
     def bucket(keys: np.ndarray) -> np.ndarray:
-        return (_mix(keys) % np.uint64(parts)).astype(np.int32)
+        return (mix(keys) % np.uint64(parts)).astype(np.int32)
 
     def list_keys(key: tuple, table: pa.Table) -> pa.Table:
         keys, several = key_summary(read_texts(table), length)
         rows = _split(bucket(keys), {"keys": keys, "several": several})
-        return pa.table({"bucket": pa.array(rows["to"], pa.int32()), "part": pa.array([key[0].as_py()] * len(rows["to"]), pa.int32()), "keys": pa.array(rows["keys"], pa.binary()), "several": pa.array(rows["several"], pa.binary())})
+        columns = {"bucket": pa.array(rows.pop("to"), pa.int32())}
+        columns["part"] = pa.array([key[0].as_py()] * len(columns["bucket"]), pa.int32())
+        return pa.table(columns | {name: pa.array(values, pa.binary()) for name, values in rows.items()})
 
     def share_keys(table: pa.Table) -> pa.Table:
         keys, several = _column(table, "keys", np.uint64), _column(table, "several", bool)

@@ -163,8 +163,11 @@ def group_near_copies(
     return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle: int = 3, most: int = MOST_BITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle: int = 3, most: int = MOST_BITS, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The documents with the smallest id of each group, all columns kept."""
     groups = group_near_copies(docs, shingle, most, id_col, text_col)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = first.select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, docs[id_col].eqNullSafe(kept["kept_id"]), "left_semi")

@@ -15,7 +15,7 @@ SPAN = 1 << 20  # windows hashed at a time
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _mix(x: np.ndarray) -> np.ndarray:
+def mix(x: np.ndarray) -> np.ndarray:
     """Spreads differences over all 64 bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -31,7 +31,7 @@ def _powers(base: int, count: int) -> np.ndarray:
 class PrefixHashes:
     """Hashes of stretches of ``data``, modulo 2**64."""
 
-    values = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))  # one random number per byte
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))  # one random number per byte
     up, down = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
     def __init__(self, data: np.ndarray) -> None:
@@ -46,7 +46,7 @@ class PrefixHashes:
 
     def of_all(self, length: int) -> np.ndarray:
         """Mixed hashes of every stretch of one length."""
-        return _mix((self.sums[length:] - self.sums[:-length]) * self.down[: len(self.sums) - length])
+        return mix((self.sums[length:] - self.sums[:-length]) * self.down[: len(self.sums) - length])
 
 
 def common_length(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:

@@ -277,8 +277,8 @@ def test_quality(spark):
     docs = spark.createDataFrame([*texts, (240, None), (241, ""), (242, "x" * 200_000)], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, int(i % 4 >= 2)) for i in range(240)] + [(240, None)], "doc_id bigint, quality int")
     model = fit_quality(docs, labels)
-    scored = docs.select("doc_id", held_out(docs["doc_id"]).alias("held_out"), score_quality(docs["text"], model).alias("score"))
-    rows = scored.collect()
+    score = score_quality(docs["text"], model).alias("score")
+    rows = docs.select("doc_id", held_out(docs["doc_id"]).alias("held_out"), score).collect()
     assert all(0 <= r.score <= 1 for r in rows) and len(rows) == 243
     assert all(r.held_out == (crc32(str(r.doc_id).encode()) % 3 == 1) for r in rows)
     unseen = [r for r in rows if r.held_out and r.doc_id < 240]
