@@ -43,7 +43,7 @@ def test_grouping_pre_aggregates_before_the_shuffle(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     pairs = grouping.due_date_pairs(decode_lines(spark.read.parquet(os.path.join(base, "todo_lines.parquet"))))
     plan = grouping.ids_by_due_date(pairs)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_count" in plan and "partial_collect_list" in plan
+    assert "partial_collect_list" in plan and plan.count("Exchange") == 1
 
 
 # Made-up records: arbitrary Unicode text with controls, quotes and

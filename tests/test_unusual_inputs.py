@@ -128,3 +128,11 @@ def test_values_that_end_in_a_line_break_or_have_the_wrong_type(spark):
     assert dates[1] == ("2025-01-01", "None", True)
     assert dates[2] == (None, "2025-02-28", False)
     assert 3 not in dates
+
+
+def test_error_counts_are_stored_beside_the_groups(spark, sf_small):
+    root = work_folder(spark, "groups")
+    lines.due_date_id_groups(spark, sf_small, root)
+    (stored,) = spark.read.parquet(f"{root}/errors").collect()
+    counted = {r[0]: r[1] for r in lines.line_error_counts(spark, sf_small).collect()}
+    assert stored.asDict() == counted and counted["malformed"] > 0
