@@ -129,7 +129,7 @@ def format_conversations(
 
     @F.pandas_udf("formatted string, tokens int")
     def formatted(roles: pd.Series, texts: pd.Series) -> pd.DataFrame:
-        encode = load_tokenizer(path).encode_ordinary
+        encode = load_tokenizer(path)
         turns = [format_turn(role, text) for role, text in zip(roles, texts)]
         return pd.DataFrame({"formatted": turns, "tokens": [len(encode(turn)) for turn in turns]})
 

@@ -11,6 +11,7 @@ menus, page headers and footers, sidebars, notices, adverts, forms, comments."""
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -43,21 +44,27 @@ REGION_SHARE = 0.9
 
 
 class _Lines(HTMLParser):
-    """Gathers ``lines``: (text, tags, open containers) outside of ASIDES."""
+    """Gathers ``lines``: (text, tags, innermost container) outside of ASIDES.
+
+    Containers are numbered as they open, from 1; ``parents`` has the container
+    around each, 0 for none."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, inside an aside
-        self.path: tuple[int, ...] = ()
+        self.open_tags: Counter[str] = Counter()
+        self.parents = [0]
         self.words: list[str] = []
         self.tags = 0
-        self.count = 0
+
+    def container(self) -> int:
+        return self.open[-1][1] if self.open else 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
-            self.lines.append((text, self.tags, self.path))
+            self.lines.append((text, self.tags, self.container()))
             self.tags = 0
         self.words = []
 
@@ -77,18 +84,18 @@ class _Lines(HTMLParser):
         if tag not in VOID and (aside or tag in CONTAINERS):
             if aside:
                 self.end_line()
-            self.count += 1
-            self.open.append((tag, self.count, aside or self.hidden()))
-            self.path = (*self.path, self.count)
+            self.parents.append(self.container())
+            self.open.append((tag, len(self.parents) - 1, aside or self.hidden()))
+            self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                self.path = self.path[:at]
+        while self.open_tags[tag]:  # closes what is open inside of it, too
+            closed = self.open.pop()[0]
+            self.open_tags[closed] -= 1
+            if closed == tag:
                 break
 
     def hidden(self) -> bool:
@@ -108,7 +115,7 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    texts, tags, paths = zip(*page.lines)
+    texts, tags, containers = zip(*page.lines)
     sizes = np.array([len(text) for text in texts], dtype=float)
     ratios = sizes / np.maximum(1, tags)
     reach = int(3 * SIGMA)
@@ -116,13 +123,14 @@ def main_text(html: str | None) -> str:
     weights = np.convolve(np.ones(len(ratios)), kernel)[reach:-reach]  # less at the page's ends
     smooth = np.convolve(ratios, kernel)[reach:-reach] / weights
     content = smooth >= min(smooth.std(), smooth.max())
-    held: dict[int, float] = {}
-    for size, path in zip(sizes[content], (paths[i] for i in np.flatnonzero(content))):
-        for element in path:
-            held[element] = held.get(element, 0.0) + size
-    enough = REGION_SHARE * sizes[content].sum()
-    region = max((element for element, size in held.items() if size >= enough), default=None)
-    return "\n".join(text for text, path in zip(texts, paths) if region is None or region in path)
+    held = np.bincount(containers, np.where(content, sizes, 0), len(page.parents)).tolist()
+    for element in range(len(held) - 1, 0, -1):  # inner containers have larger numbers
+        held[page.parents[element]] += held[element]
+    region = max(element for element, size in enumerate(held) if size >= REGION_SHARE * held[0])
+    inside = [element == region for element in range(len(held))]
+    for element in range(region + 1, len(held)):
+        inside[element] = inside[page.parents[element]]
+    return "\n".join(text for text, element in zip(texts, containers) if inside[element])
 
 
 def extract_text(html: Column) -> Column:

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,15 +32,32 @@ from stowline.operators.numbering import number_rows
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary stored as ranks in ``path``; the id after
-    the last rank stands for the end-of-text marker."""
+def load_tokenizer(path: str) -> Callable[[str], list[int]]:
+    """A function from text to the ids of the byte-level BPE vocabulary stored
+    as ranks in ``path``; the id after the last rank stands for END_OF_TEXT.
+
+    SPLIT looks ahead, so it may backtrack over white space; runs too long for
+    that are encoded apart, cut where SPLIT would cut them."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+    specials = {END_OF_TEXT: len(ranks)}
+    words = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=specials)
+    blanks = tiktoken.Encoding(path, pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        ids, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last blank goes with the word after it
+            ids += words.encode(text[at : run.start()], allowed_special="all")
+            ids += blanks.encode(text[run.start() : end])
+            at = end
+        return ids + words.encode(text[at:], allowed_special="all")
+
+    return encode
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -66,11 +84,11 @@ def tokenize_pieces(
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(path).encode
+        encode = load_tokenizer(path)
         for batch in batches:
             rows, number, start, length, packed = [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*encode(text or ""), end_id], dtype="<u4")
                 for piece, (first, size) in enumerate(cut(len(ids), capacity)):
                     rows.append(row)
                     number.append(piece)

@@ -20,7 +20,7 @@ from stowline.llm import repeats, sharding
 from stowline.llm.components import connect
 from stowline.llm.exact_dedup import drop_copies, find_copies
 from stowline.llm.mixing import mix_sources, repeat_documents
-from stowline.llm.packing import pack, plan_packing, tokenize_pieces
+from stowline.llm.packing import load_tokenizer, pack, plan_packing, tokenize_pieces
 from stowline.llm.quality import fit_quality, held_out, score_quality
 from stowline.llm.repeats import find_repeats
 from stowline.llm.simhash import drop_near_copies, find_links, fingerprint, group_near_copies
@@ -204,6 +204,17 @@ def test_packing(docs, rows, empty):
     assert pack(tokenize_pieces(empty)).count() == 0
 
 
+def test_tokens_of_very_long_white_space():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    encode = load_tokenizer(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    for blank in (" ", "\n", "\t \u3000"):
+        run = blank * 12_000
+        for text in (run, f"a{run}", f"{run}b", f"a {run}\nb{run}{run}1 {run}.", f"\x1c{run}\x1c"):
+            assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode(" " * 1_500_000 + "x")
+
+
 def test_packing_plan_uses_exact_triples():
     counts = np.zeros(101, dtype=np.int64)
     counts[[50, 30, 15, 5]] = 7

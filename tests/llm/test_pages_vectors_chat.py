@@ -34,7 +34,7 @@ def test_odd_pages(spark):
     assert [main_text(page) for page in (None, "", "<p>", "<nav>Home</nav>", "plain  text", "<p>a<p>b")] == [
         "", "", "", "", "plain text", "a\nb"
     ]
-    assert main_text("<div>" * 3000 + "deep") == "deep"
+    assert main_text("<div>" * 50_000 + "deep" + "</p>" * 50_000) == "deep"
     assert len(main_text("<p>" + "word " * 200_000)) == 999_999
     pages = spark.createDataFrame([(1, None), (2, "<p>x</p>")], "page_id int, html string")
     assert [r.t for r in pages.select(extract_text(F.col("html")).alias("t")).collect()] == ["", "x"]
