@@ -14,6 +14,7 @@ batches cannot change it, and partial aggregation absorbs hot keys.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,6 +35,9 @@ CONNECT_TYPES = {
 }
 # Logical type name of a date carried as days since 1970.
 DAYS_SINCE_EPOCH = "io.debezium.time.Date"
+# The same for a timestamp without time zone, as microseconds since 1970.
+MICROS_SINCE_EPOCH = "io.debezium.time.MicroTimestamp"
+DAY_MICROS = 86_400_000_000
 # Columns that lead the mirror, in this order; other row columns follow in
 # the order the events list them.
 LEADING_COLUMNS = ("id", "title", "description", "done", "due", "start")
@@ -91,6 +95,10 @@ class RowLayout:
         value = image[name]
         if logical == DAYS_SINCE_EPOCH:
             return F.date_from_unix_date(value)
+        if logical == MICROS_SINCE_EPOCH:
+            day = F.date_from_unix_date(F.floor(value / DAY_MICROS).cast("int")).cast("timestamp_ntz")
+            seconds = F.pmod(value, F.lit(DAY_MICROS)).cast("decimal(18,0)") / F.lit(1_000_000)
+            return day + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
         return value
 
 
@@ -261,6 +269,45 @@ def snapshot_seed(table_rows: DataFrame, layout: RowLayout, table: str = "todos"
     )
 
 
+def snapshot_events(rows: DataFrame, table: str, server: str, schema: str = "public", db: str = "postgres") -> DataFrame:
+    """The rows of a database table as the events (``key``, ``value``) of its
+    initial snapshot; the first column is the key.  They carry no source time or
+    log position, so they sort before every change.
+
+    Dates and timestamps travel as numbers; types without a counterpart travel
+    as text."""
+    connect_types = {spark_type: name for name, spark_type in CONNECT_TYPES.items()}
+    fields, image = [], []
+    for f in rows.schema.fields:
+        value, kind, logical = F.col(f"`{f.name}`"), connect_types.get(f.dataType), None
+        if isinstance(f.dataType, T.DateType):
+            value, kind, logical = F.unix_date(value), "int32", DAYS_SINCE_EPOCH
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            local = value.cast("timestamp_ntz")
+            seconds = F.hour(local) * 3600 + F.minute(local) * 60 + F.extract(F.lit("SECOND"), local)
+            micros = F.unix_date(F.to_date(local)).cast("bigint") * DAY_MICROS + (seconds * 1_000_000).cast("bigint")
+            value, kind, logical = micros, "int64", MICROS_SINCE_EPOCH
+        elif kind is None:
+            value, kind = value.cast("string"), "string"
+        fields.append({"type": kind, "optional": True, "field": f.name} | ({"name": logical} if logical else {}))
+        image.append(value.alias(f.name))
+    images = [{"type": "struct", "fields": fields, "optional": True, "field": name} for name in ("before", "after")]
+    source = {"name": server, "db": db, "schema": schema, "table": table, "snapshot": "true"}
+    payload = F.struct(
+        F.struct(*image).alias("after"),
+        F.struct(*(F.lit(value).alias(name) for name, value in source.items())).alias("source"),
+        F.lit("r").alias("op"),
+    )
+
+    def message(described: list[dict], payload: Column) -> Column:
+        head = json.dumps({"type": "struct", "fields": described})
+        return F.concat(F.lit(f'{{"schema":{head},"payload":'), F.to_json(payload), F.lit("}"))
+
+    return rows.select(
+        message(fields[:1], F.struct(image[0])).alias("key"), message(images, payload).alias("value")
+    )
+
+
 # Offsets fall into blocks of 2**16 per topic partition: the newest change
 # seen before each arrival is a running maximum over blocks, then within one,
 # so no task holds every change of a hot key.

@@ -42,6 +42,19 @@ def date_texts(rows: DataFrame) -> DataFrame:
     )
 
 
+def to_text_table(rows: DataFrame) -> DataFrame:
+    """Operational rows in the text table's columns: done as 't'/'f' text,
+    start as startdate."""
+    return rows.select(
+        "id",
+        "description",
+        F.when(F.col("done"), F.lit("t")).when(~F.col("done"), F.lit("f")).alias("done"),
+        "due",
+        F.col("start").alias("startdate"),
+        "title",
+    )
+
+
 def ids_by_date(rows: DataFrame, date_col: str = "due") -> DataFrame:
     """(due_date text, ascending ids) over rows with a non-null date.  Ids are
     unique per row here, so the partial aggregate already holds no repeats."""

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators import cdc
 from stowline.operators.numbering import number_rows
-from stowline.operators.records import ids_by_date
+from stowline.operators.records import ids_by_date, to_text_table
 from stowline.schemas import TEXT_TABLE
 from stowline.session import run_suffix, work_folder
 from stowline.sinks.text_table import TextTable
+from stowline.sources.delimited import load_dump_lines
 from stowline.sources.tables import read_table
+from stowline.streaming.versioned import VersionedTable
 
 LIVE_COLUMNS = ("id", "title", "description", "done", "due", "start", "priority")
 COMPARED_COLUMNS = ("description", "done", "due", "start", "title")
@@ -75,39 +80,82 @@ def due_date_groups_from_mirror(spark: SparkSession, base_dir: str) -> DataFrame
     return ids_by_date(cdc_live_rows(spark, base_dir))
 
 
-def write_mirrors(
-    changes: DataFrame, root: str, namespace: str = "debezium", prefix: str = "debeziumcdc_"
-) -> dict[str, str]:
-    """Mirror every captured table into a table of its own under ``root`` and
-    return the locations by name, '<namespace>.<prefix><server>_<schema>_<table>'.
+class CapturedTable(NamedTuple):
+    server: str
+    schema: str
+    table: str
+    layout: cdc.RowLayout
 
-    Each mirror has its own table's columns.  One that got no events keeps its
-    last complete state."""
+
+def captured_tables(
+    changes: DataFrame, schemas: tuple[str, ...] | None = None, namespace: str = "debezium", prefix: str = "debeziumcdc_"
+) -> dict[str, CapturedTable]:
+    """Every table that has events (in ``schemas``, default: in any), by the name of
+    its mirror, '<namespace>.<prefix><server>_<schema>_<table>'."""
     source = F.from_json("value", "payload STRUCT<source: STRUCT<name: STRING, schema: STRING, table: STRING>>")
     captured = cdc.without_tombstones(changes).select(source["payload"]["source"].alias("s")).select("s.*").distinct()
     layouts = cdc.derive_layouts(changes)
-    locations = {}
-    for server, schema, table in sorted(map(tuple, captured.collect())):  # one row per captured table
-        layout = layouts[schema, table]
+    return {
+        f"{namespace}.{prefix}{server}_{schema}_{table}": CapturedTable(server, schema, table, layouts[schema, table])
+        for server, schema, table in sorted(map(tuple, captured.collect()))  # one row per captured table
+        if schemas is None or schema in schemas
+    }
+
+
+def write_mirrors(
+    changes: DataFrame, root: str, tables: dict[str, CapturedTable] | None = None
+) -> dict[str, VersionedTable]:
+    """Mirror ``tables`` (default: every captured table), each as the next
+    version of a table of its own under ``root``; returns these by name.
+
+    Each mirror has its own table's columns.  One that got no events keeps its
+    last complete state."""
+    mirrors = {}
+    for name, (server, schema, table, layout) in (tables or captured_tables(changes)).items():
         if table == cdc.DEFAULT_TABLE:
             layout = cdc.with_declared(layout)
         rows = cdc.change_rows(changes, layout, (schema,), table=table).filter(F.col("__server") == server)
-        name = f"{namespace}.{prefix}{server}_{schema}_{table}"
-        cdc.mirror(rows, layout).write.mode("overwrite").parquet(f"{root}/{name}")
-        locations[name] = f"{root}/{name}"
-    return locations
+        mirrors[name] = VersionedTable(changes.sparkSession, f"{root}/{name}")
+        last = mirrors[name].current_version()
+        mirrors[name].commit(cdc.mirror(rows, layout), 0 if last is None else last + 1)
+    return mirrors
+
+
+def mirror_whole_database(
+    spark: SparkSession, base_dir: str, snapshots: tuple[str, ...] = ("customer", "orders"), root: str | None = None
+) -> DataFrame:
+    """Capture a database in one run: tables in ``snapshots`` by their initial
+    snapshot, the others by their change events.  Each gets its own mirror under
+    ``root``; returns one row per mirror with its columns, key and row counts."""
+    changes = _changes(spark, base_dir).select("key", "value")
+    for table in snapshots:
+        changes = changes.unionByName(cdc.snapshot_events(read_table(spark, base_dir, table), table, "opsdb"))
+    tables = captured_tables(changes, cdc.DEFAULT_SCHEMAS)
+    root = root or work_folder(spark, "mirror_whole_database")
+    mirrors = write_mirrors(changes, root, tables) if tables else {}
+    kinds = "destination string, columns array<string>, key_columns array<string>"
+    out = spark.createDataFrame([], f"{kinds}, live_rows bigint, deleted_rows bigint")
+    for name, mirror in mirrors.items():
+        layout = tables[name].layout
+        counts = mirror.read().agg(
+            F.count_if(~F.col("__deleted")).alias("live_rows"), F.count_if("__deleted").alias("deleted_rows")
+        )
+        columns = F.array(*map(F.lit, sorted(column for column, _, _ in layout.fields)))
+        key = F.array(*map(F.lit, layout.key))
+        out = out.union(counts.select(F.lit(name), columns, key, "live_rows", "deleted_rows"))
+    return out
 
 
 def cdc_routed_tables(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Each source table's changes mirrored into its own destination table
     under ``root``; returns the rows of all that this run wrote."""
     changes = _changes(spark, base_dir)
-    locations = write_mirrors(changes, root or work_folder(spark, "cdc_routed_tables"))
+    mirrors = write_mirrors(changes, root or work_folder(spark, "cdc_routed_tables"))
     layout = cdc.with_declared(None)
     columns = cdc.mirror_columns(layout)
     out = cdc.mirror(cdc.change_rows(changes.limit(0), layout), layout).select(F.lit("").alias("destination"), *columns)
-    for name, location in locations.items():
-        rows = spark.read.parquet(location).withColumn("destination", F.lit(name))
+    for name, mirror in mirrors.items():
+        rows = mirror.read().withColumn("destination", F.lit(name))
         out = out.unionByName(rows, allowMissingColumns=True)
     return out
 
@@ -158,18 +206,36 @@ def cdc_record_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _mirror_for_text_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mirror's columns that are copied to the text table, deleted rows included."""
+    return _mirror(spark, base_dir).select("id", "description", F.col("done").cast("string").alias("done"), "title")
+
+
 def mirror_copy_to_text_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every mirror row, deleted ones too, inserted into the tab-separated
     text table by the column list (id, description, done, title); the
     other columns are null.  Returns the inserted rows."""
     table = TextTable(spark, f"hive_todos_{run_suffix()}", work_folder(spark, "mirror_copy"), TEXT_TABLE)
     table.create()
-    table.append(
-        _mirror(spark, base_dir).select("id", "description", F.col("done").cast("string").alias("done"), "title")
-    )
+    table.append(_mirror_for_text_table(spark, base_dir))
     return table.read()
 
 
+def fill_text_table(spark: SparkSession, base_dir: str, new_id: int = 0, name: str = "hive_todos") -> DataFrame:
+    """The text table ``name`` filled afresh: all dump rows, all mirror rows
+    by column list and one literal row.  Returns a query on it by name."""
+    table = TextTable(spark, name, work_folder(spark, "fill_text_table"), TEXT_TABLE)
+    table.create()
+    table.clear()
+    table.append(to_text_table(load_dump_lines(read_table(spark, base_dir, "todo_dump_lines"))))
+    table.append(_mirror_for_text_table(spark, base_dir))
+    day = date(2023, 1, 1)
+    table.insert_values(
+        ["id", "description", "done", "due", "startdate", "title"], [(new_id, "string", "f", day, day, "string")]
+    )
+    return spark.sql(f"SELECT * FROM {name}")
+
+
 def reconcile_mirror_with_operational(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every id where the mirror's live rows and the operational table
     differ: only in the mirror, only in the table, or in both with unequal

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stowline.functions.keys import key_text
 from stowline.operators import cdc, messages
 from stowline.plans.cdc import _mirror, _rows_and_layout
+from stowline.plans.requests import store_and_publish
 from stowline.session import run_suffix, work_folder
 from stowline.sinks.files import register_location
 from stowline.sources.tables import read_table
@@ -42,53 +43,63 @@ def split_message_fragments(spark: SparkSession, base_dir: str) -> DataFrame:
     return messages.split_fragments(_topic(spark, base_dir))
 
 
-def stream_raw_and_parsed(
-    spark: SparkSession, base_dir: str, root: str, trigger: dict = jobs.AVAILABLE_NOW
+def stream_to_tables(
+    source: DataFrame,
+    root: str,
+    raw_table: str | None = None,
+    parsed_table: str | None = None,
+    trigger: dict = jobs.AVAILABLE_NOW,
 ) -> tuple[str, str]:
-    """One source definition feeding two appends, the raw table (key and
-    value as text) and the parsed table (six text columns), each with its own
-    checkpoint; runs until either stops, then waits for the other.  Returns
-    the two table locations."""
-    source = _stream(spark, base_dir)
-    raw = jobs.append_to_files(messages.raw_messages(source), f"{root}/raw", f"{root}/raw_checkpoint", trigger)
-    parsed = jobs.append_to_files(
-        messages.parsed_messages(source), f"{root}/parsed", f"{root}/parsed_checkpoint", trigger
+    """One source definition feeding two catalog tables, the raw one (key and
+    value as text) and the parsed one (six text columns); runs until either
+    stream stops, then waits for the other.  Returns the tables' names.
+
+    The tables are created under ``root`` if absent; without names they get
+    fresh ones.  Each has its own checkpoint there, so a run with the same
+    ``root`` goes on where the last one ended."""
+    suffix = run_suffix()
+    raw_table, parsed_table = raw_table or f"spark_messages_{suffix}", parsed_table or f"spark_todos_{suffix}"
+    raw = jobs.append_to_table(
+        messages.raw_messages(source), raw_table, f"{root}/raw", f"{root}/raw_checkpoint", trigger
+    )
+    parsed = jobs.append_to_table(
+        messages.parsed_messages(source), parsed_table, f"{root}/parsed", f"{root}/parsed_checkpoint", trigger
     )
     jobs.await_fan_out([raw, parsed])
-    return f"{root}/raw", f"{root}/parsed"
+    return raw_table, parsed_table
 
 
 def stream_messages_to_raw_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw table after the whole topic has been consumed (the parsed
     table is fed from the same source definition)."""
-    raw, _ = stream_raw_and_parsed(spark, base_dir, work_folder(spark, "stream_to_tables"))
-    return spark.read.parquet(raw)
+    raw, _ = stream_to_tables(_stream(spark, base_dir), work_folder(spark, "stream_to_tables"))
+    return spark.table(raw)
 
 
 def stream_messages_to_parsed_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The parsed table after the whole topic has been consumed."""
-    _, parsed = stream_raw_and_parsed(spark, base_dir, work_folder(spark, "stream_to_tables"))
-    return spark.read.parquet(parsed)
+    _, parsed = stream_to_tables(_stream(spark, base_dir), work_folder(spark, "stream_to_tables"))
+    return spark.table(parsed)
 
 
 def stream_topic_multi_file(
     spark: SparkSession, base_dir: str, raw_table: str | None = None, parsed_table: str | None = None
 ) -> DataFrame:
     """A topic stored as several files, consumed one file per micro-batch into
-    two catalog tables, which are created if absent; returns the raw one.
-    Without names the tables get fresh ones."""
-    root, suffix = work_folder(spark, "stream_topic_multi_file"), run_suffix()
-    raw_table = raw_table or f"topic_messages_{suffix}"
-    parsed_table = parsed_table or f"topic_todos_{suffix}"
+    the raw and the parsed table; returns the raw one."""
     source = _stream(spark, base_dir, "todo_topic_*", max_files=1)
-    targets = {raw_table: messages.raw_messages(source), parsed_table: messages.parsed_messages(source)}
-    jobs.await_fan_out(
-        [
-            jobs.append_to_table(rows, name, f"{root}/{name}", f"{root}/{name}_checkpoint", jobs.AVAILABLE_NOW)
-            for name, rows in targets.items()
-        ]
-    )
-    return spark.table(raw_table)
+    raw, _ = stream_to_tables(source, work_folder(spark, "stream_topic_multi_file"), raw_table, parsed_table)
+    return spark.table(raw)
+
+
+def requests_to_lake_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Create requests carried the whole way: records stored, events published
+    and streamed into the raw and the parsed table; returns the parsed one."""
+    root = work_folder(spark, "requests_to_lake_tables")
+    topic = store_and_publish(spark, base_dir, root)
+    source = jobs.topic_stream(spark, topic, spark.read.parquet(topic).schema)
+    _, parsed = stream_to_tables(source, f"{root}/streams")
+    return spark.table(parsed)
 
 
 def created_event_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -232,11 +243,15 @@ def register_lake_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     at a location, registered by location (schema read from the data) as
     spark_messages, spark_todos and debezium_todos, then counted by name."""
     root = work_folder(spark, "register_lake_tables")
-    raw, parsed = stream_raw_and_parsed(spark, base_dir, f"{root}/streams")
+    stream_to_tables(_stream(spark, base_dir), f"{root}/streams")
     _mirror(spark, base_dir).write.parquet(f"{root}/mirror")
     namespace = f"lake_{run_suffix()}"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
-    locations = {"spark_messages": raw, "spark_todos": parsed, "debezium_todos": f"{root}/mirror"}
+    locations = {
+        "spark_messages": f"{root}/streams/raw",
+        "spark_todos": f"{root}/streams/parsed",
+        "debezium_todos": f"{root}/mirror",
+    }
     for name, location in locations.items():
         register_location(spark, f"{namespace}.{name}", location)
     return _counts_by_name(spark, namespace, list(locations))

@@ -43,17 +43,23 @@ def create_records_with_ids(spark: SparkSession, base_dir: str, last_id: int | N
     )
 
 
-def create_and_publish_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Create records, append them to the operational table, and only after
-    that write succeeds publish one keyed event per stored record.  Ids are
-    assigned once, before either write; returns the published events."""
-    root = work_folder(spark, "create_and_publish_records")
-    created = _created(spark, base_dir).select(*OPERATIONAL_COLUMNS)
-    created.write.parquet(f"{root}/created")
+def store_and_publish(spark: SparkSession, base_dir: str, root: str, table: str | None = None) -> str:
+    """Create records, append them to the operational table stored at
+    ``table`` (default: a new one), and only after that write succeeds publish
+    one keyed event per stored record.  Ids are assigned once, before either
+    write; returns the topic's location."""
+    _created(spark, base_dir).select(*OPERATIONAL_COLUMNS).write.parquet(f"{root}/created")
     stored = spark.read.parquet(f"{root}/created")
-    stored.write.mode("append").parquet(f"{root}/todos")
+    stored.write.mode("append").parquet(table or f"{root}/todos")
     publish(keyed_events(stored), "todo_created", f"{root}/topic")
-    return spark.read.parquet(f"{root}/topic").select("key", "value")
+    return f"{root}/topic"
+
+
+def create_and_publish_records(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Records made from create requests, stored and then published; returns
+    the published events."""
+    topic = store_and_publish(spark, base_dir, work_folder(spark, "create_and_publish_records"), table)
+    return spark.read.parquet(topic).select("key", "value")
 
 
 def update_records_by_key(spark: SparkSession, base_dir: str) -> DataFrame:

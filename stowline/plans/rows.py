@@ -12,7 +12,7 @@ from stowline.operators.decode import RECORD_COLUMNS
 from stowline.schemas import OPERATIONAL, OPERATIONAL_COLUMNS, TEXT_TABLE
 from stowline.session import run_suffix, work_folder
 from stowline.sinks.delimited import write_delimited
-from stowline.sinks.files import append_json_lines
+from stowline.sinks.files import append_json_lines, recreate_table
 from stowline.sinks.lake import append_to_lake_table
 from stowline.sinks.text_table import TextTable
 from stowline.sinks.topics import publish
@@ -95,23 +95,10 @@ def load_dump_files(spark: SparkSession, base_dir: str) -> DataFrame:
     loaded = spark.read.parquet(f"{out}/rows")
     table = TextTable(spark, f"text_todos_{run_suffix()}", f"{out}/text_table", TEXT_TABLE)
     table.create()
-    table.append(to_text_table(loaded))
+    table.append(records.to_text_table(loaded))
     return loaded
 
 
-def to_text_table(rows: DataFrame) -> DataFrame:
-    """Operational rows in the text table's columns: done as 't'/'f' text,
-    start as startdate."""
-    return rows.select(
-        "id",
-        "description",
-        F.when(F.col("done"), F.lit("t")).when(~F.col("done"), F.lit("f")).alias("done"),
-        "due",
-        F.col("start").alias("startdate"),
-        "title",
-    )
-
-
 def dump_round_trip_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows that a dump and reload would change, as a bag difference; empty
     when the round trip is lossless."""
@@ -127,7 +114,7 @@ def clear_text_table(spark: SparkSession, base_dir: str) -> DataFrame:
     keeping the table; returns the (empty) table."""
     table = TextTable(spark, f"text_todos_{run_suffix()}", work_folder(spark, "clear_text_table"), TEXT_TABLE)
     table.create()
-    table.append(to_text_table(load_dump_lines(read_table(spark, base_dir, "todo_dump_lines"))))
+    table.append(records.to_text_table(load_dump_lines(read_table(spark, base_dir, "todo_dump_lines"))))
     table.clear()
     return table.read()
 
@@ -148,3 +135,12 @@ def lake_table_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     missing = append_to_lake_table(spark, _rows(spark, base_dir), name, f"{root}/todos")
     missing.write.parquet(f"{root}/missing_required")
     return read_lake_records(spark.table(name))
+
+
+def reload_file_store(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
+    """The record store, kept as files under the table name ``name``, created
+    anew from its schema and bulk-loaded with all rows; returns its contents."""
+    name = name or f"record_store_{run_suffix()}"
+    recreate_table(spark, name, OPERATIONAL, work_folder(spark, "record_store"))
+    _rows(spark, base_dir).select(*OPERATIONAL_COLUMNS).write.insertInto(name)
+    return spark.table(name)

@@ -19,13 +19,6 @@ def append_json_lines(records: DataFrame, path: str) -> None:
     ).write.mode("append").text(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields
@@ -41,6 +34,19 @@ def create_table_if_absent(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING {fmt} LOCATION '{path}'")
 
 
+def recreate_table(spark: SparkSession, name: str, schema: T.StructType, path: str, fmt: str = "parquet") -> None:
+    """Replace the table ``name``, if there is one, by an empty one at the new
+    location ``path``.
+
+    The old table's files stay where they are, for readers that still use
+    them.  A managed table is refused, as dropping it would delete its files."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+    create_table_if_absent(spark, name, schema, path, fmt)
+
+
 def register_location(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """Name existing lake data by location, its schema read from the data.
     Registering again changes nothing; ``REFRESH`` makes new files visible."""

@@ -1,5 +1,6 @@
 """The tab-separated text table: a folder of delimited lines (see
-:mod:`stowline.sinks.delimited`) with a fixed schema."""
+:mod:`stowline.sinks.delimited`) with a fixed schema, which SQL can query by
+name for as long as the session lasts."""
 
 from __future__ import annotations
 
@@ -21,13 +22,18 @@ class TextTable:
         self.schema = schema
 
     def create(self) -> None:
-        """Create the table's folder with no rows, unless it exists."""
+        """Create the table's folder with no rows, unless it exists, and name it."""
         try:
             self.spark.read.text(self.path)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
             self.spark.createDataFrame([], "value string").write.text(self.path)
+        self._name()
+
+    def _name(self) -> None:
+        """Let SQL see the files that are there now."""
+        self.read().createOrReplaceTempView(self.name)
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows by column list: columns the rows lack are null."""
@@ -36,6 +42,7 @@ class TextTable:
             for f in self.schema.fields
         ]
         write_delimited(rows.select(*[c.alias(f.name) for c, f in zip(cols, self.schema.fields)]), self.path)
+        self._name()
 
     def insert_values(self, columns: list[str], values: list[tuple]) -> None:
         """Insert literal rows by column list, as ``INSERT INTO t (...) VALUES
@@ -47,6 +54,7 @@ class TextTable:
     def clear(self) -> None:
         """Delete every row, keeping the table, its location and its schema."""
         self.spark.createDataFrame([], "value string").write.mode("overwrite").text(self.path)
+        self._name()
 
     def read(self) -> DataFrame:
         return read_delimited(self.spark, self.path, self.schema)

@@ -55,11 +55,11 @@ def test_tables_may_share_a_column_name_with_different_types(spark):
     folder = store(spark, events)
     assert [r.title for r in cdc_mirror(spark, folder).collect()] == ["a"]
     root = work_folder(spark, "mirrors")
-    locations = write_mirrors(spark.read.parquet(f"{folder}/todo_changes.parquet"), root)
-    assert sorted(locations) == ["debezium.debeziumcdc_srv_public_todos", "debezium.debeziumcdc_srv_public_users"]
+    mirrors = write_mirrors(spark.read.parquet(f"{folder}/todo_changes.parquet"), root)
+    assert sorted(mirrors) == ["debezium.debeziumcdc_srv_public_todos", "debezium.debeziumcdc_srv_public_users"]
     later = spark.createDataFrame([event(3, {"id": 2, "title": "b", "done": False})], EVENT)
     write_mirrors(later, root)  # users got no events and keeps its state
-    (user,) = spark.read.parquet(locations["debezium.debeziumcdc_srv_public_users"]).collect()
+    (user,) = mirrors["debezium.debeziumcdc_srv_public_users"].read().collect()
     assert (user.done, user.mail) == ("yes", "m")
 
 
