@@ -96,7 +96,7 @@ def cut_windows(turns: Iterator[tuple[str | None, str, int]], budget: int, histo
         if fresh and total - taken > budget - sum(old.tokens for old in repeated):
             yield _window(repeated, fresh)
             recent = [old for old in chain(repeated, fresh) if old is not system]
-            end = recent[-1].total
+            end = recent[-1].total if recent else 0
             repeated = [old for old in recent if end - old.total + old.tokens <= history]
             if system:
                 repeated.insert(0, system)

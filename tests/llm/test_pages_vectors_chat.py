@@ -104,3 +104,15 @@ def test_windows_keep_the_system_turn_and_mask_history():
         assert (len(read_turns(window.text[: window.fresh_from])) == 3) == (number > 0)
     learned = [unescape(w.text[a:b]) for w in windows for a, b in w.loss]
     assert learned == [f"assistant {i}" for i in range(6)]
+
+
+def test_long_turn_after_the_system_turn():
+    turns = [("system", "Be kind.", 20), ("user", "A long question.", 1100), ("assistant", "An answer.", 30)]
+    windows = list(cut_windows(((role, format_turn(role, text), n) for role, text, n in turns), 1024, 256))
+    assert [read_turns(window.text) for window in windows] == [
+        [("system", "Be kind.")],
+        [("system", "Be kind."), ("user", "A long question.")],
+        [("system", "Be kind."), ("assistant", "An answer.")],
+    ]
+    fresh = [turn for window in windows for turn in read_turns(window.text[window.fresh_from :])]
+    assert fresh == [(role, text) for role, text, _ in turns]
