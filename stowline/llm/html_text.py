@@ -4,9 +4,11 @@ The standard library's parser streams a page as events, which are gathered into
 lines: one per block of text, with the tags that it took.  Lines with much text
 per tag are content.  The ratios are smoothed with a Gaussian, so that a short
 paragraph between long ones counts with them, and a threshold splits them into
-content and the rest.  The innermost element that holds nearly all content is
-the region; its lines are the main text, but for parts that say what they are:
-menus, page headers and footers, sidebars, notices, adverts, forms, comments."""
+content and the rest.  If the innermost element that holds nearly all content
+lies in an article or main element, all lines of such elements with content are
+the main text; otherwise those of the smallest element that holds all content.
+Left out are parts that say what they are: menus, page headers and footers,
+sidebars, notices, adverts, forms, comments."""
 
 from __future__ import annotations
 
@@ -25,7 +27,7 @@ BLOCKS = set(
     " h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody tfoot"
     " thead title tr ul".split()
 )
-#: Blocks that can hold other blocks; the content region is one of them.
+#: Blocks that can hold other blocks; the main text is looked for in them.
 CONTAINERS = BLOCKS - set("dd dt h1 h2 h3 h4 h5 h6 hr li p summary legend".split())
 #: Elements whose text is never content.
 ASIDES = set(
@@ -47,7 +49,7 @@ class _Lines(HTMLParser):
     """Gathers ``lines``: (text, tags, innermost container) outside of ASIDES.
 
     Containers are numbered as they open, from 1; ``parents`` has the container
-    around each, 0 for none."""
+    around each, 0 for none; ``articles`` are the article and main elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -55,6 +57,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, number, inside an aside
         self.open_tags: Counter[str] = Counter()
         self.parents = [0]
+        self.articles: set[int] = set()
         self.words: list[str] = []
         self.tags = 0
 
@@ -85,6 +88,8 @@ class _Lines(HTMLParser):
             if aside:
                 self.end_line()
             self.parents.append(self.container())
+            if tag in ("article", "main"):
+                self.articles.add(len(self.parents) - 1)
             self.open.append((tag, len(self.parents) - 1, aside or self.hidden()))
             self.open_tags[tag] += 1
 
@@ -126,10 +131,18 @@ def main_text(html: str | None) -> str:
     held = np.bincount(containers, np.where(content, sizes, 0), len(page.parents)).tolist()
     for element in range(len(held) - 1, 0, -1):  # inner containers have larger numbers
         held[page.parents[element]] += held[element]
-    region = max(element for element, size in enumerate(held) if size >= REGION_SHARE * held[0])
-    inside = [element == region for element in range(len(held))]
-    for element in range(region + 1, len(held)):
-        inside[element] = inside[page.parents[element]]
+    located = max(element for element, size in enumerate(held) if size >= REGION_SHARE * held[0])
+    whole = [0] * len(held)  # the outermost article or main element around each, 0 for none
+    for element in range(1, len(held)):
+        whole[element] = whole[page.parents[element]] or (element if element in page.articles else 0)
+    if whole[located]:
+        kept = {whole[container] for container, marked in zip(containers, content) if marked} - {0}
+        inside = [element in kept for element in whole]
+    else:
+        region = max(element for element, size in enumerate(held) if size == held[0])
+        inside = [element == region for element in range(len(held))]
+        for element in range(region + 1, len(held)):
+            inside[element] = inside[page.parents[element]]
     return "\n".join(text for text, element in zip(texts, containers) if inside[element])
 
 

@@ -30,6 +30,22 @@ def test_article_without_its_surroundings():
     assert main_text(page).split("\n") == ["Fish & chips", text, "Short. Lines", f"{text} é€", "End."]
 
 
+def test_text_around_the_longest_part_stays():
+    text = LONG.strip()
+    for part, lines in (
+        (f"<section>{f'<p>{LONG}</p>' * 30}</section>", [text] * 30),
+        (f"<ul>{f'<li>{LONG}' * 30}</ul>", [text] * 30),
+        (f"<pre>{LONG * 30}</pre>", [(LONG * 30).strip()]),
+    ):
+        inner = f"<h1>Title</h1><p>Introduction.</p>{part}<p>Closing.</p>"
+        want = ["Title", "Introduction.", *lines, "Closing."]
+        for tag in ("article", "main", "div"):
+            page = f"<body><nav>Home</nav><{tag}>{inner}</{tag}><footer>Site</footer></body>"
+            assert main_text(page).split("\n") == want
+        second = f"<body><article>{inner}</article><article><p>{LONG}</p></article></body>"
+        assert main_text(second).split("\n") == [*want, text]
+
+
 def test_odd_pages(spark):
     assert [main_text(page) for page in (None, "", "<p>", "<nav>Home</nav>", "plain  text", "<p>a<p>b")] == [
         "", "", "", "", "plain text", "a\nb"
