@@ -13,7 +13,8 @@ sidebars, notices, adverts, forms, comments."""
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from html.parser import HTMLParser
 
 import numpy as np
@@ -40,6 +41,28 @@ ASIDE_NAMES = set(
     " contentinfo cookie cookies disqus footer form header menu modal nav navbar navigation newsletter notice popup"
     " promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Elements that may lack an end tag, and what encloses them so that no tag within ends them.
+UNENDED = {
+    "head": {"template"},
+    "p": {"table", "template", "button", "object"},
+    "li": {"ul", "ol", "menu", "table", "template", "object"},
+    **dict.fromkeys(("dd", "dt"), {"dl", "table", "template", "object"}),
+    **dict.fromkeys(("caption", "td", "th", "tr", "tbody", "tfoot", "thead"), {"table", "template"}),
+}
+#: The elements that a start tag ends, inner ones first.
+ENDS = {
+    **dict.fromkeys(BLOCKS - set("body head html legend tbody tfoot thead title tr".split()), ("p",)),
+    "body": ("head",),
+    "li": ("p", "li"),
+    **dict.fromkeys(("dd", "dt"), ("p", "dd", "dt")),
+    **dict.fromkeys(("td", "th"), ("caption", "td", "th")),
+    "tr": ("caption", "td", "th", "tr"),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), ("caption", "td", "th", "tr", "tbody", "tfoot", "thead")),
+}
+#: Blocks that keep an item around them open when another item starts inside.
+ITEM_WALLS = (CONTAINERS - {"address", "div"}) | {"template", "button", "object"}
+#: Elements that a page's head can hold; any other ends it.
+HEAD_PARTS = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 SIGMA = 1.5
 REGION_SHARE = 0.9
@@ -55,7 +78,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, int, bool]] = []  # tag, number, inside an aside
-        self.open_tags: Counter[str] = Counter()
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands in ``open``
         self.parents = [0]
         self.articles: set[int] = set()
         self.words: list[str] = []
@@ -71,12 +94,28 @@ class _Lines(HTMLParser):
             self.tags = 0
         self.words = []
 
+    def end(self, tag: str, walls: Iterable[str] = ()) -> None:
+        """End the innermost open ``tag`` and all inside of it, unless one of
+        ``walls`` stands between."""
+        places = self.places[tag]
+        if places and not any(self.places[wall] and self.places[wall][-1] > places[-1] for wall in walls):
+            for _ in range(len(self.open) - places[-1]):
+                self.places[self.open.pop()[0]].pop()
+
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.end("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
         elif tag in ("br", "td", "th"):
             self.words.append(" ")
         self.tags += 1
+        if tag not in HEAD_PARTS:
+            self.end_head()
+        for ended in ENDS.get(tag, ()):
+            self.end(ended, ITEM_WALLS if ended in ("li", "dd", "dt") else UNENDED[ended])
         names = {
             part
             for name, value in attrs
@@ -84,29 +123,31 @@ class _Lines(HTMLParser):
             for part in re.split(r"[\s_-]+", value.lower())
         }
         aside = tag in ASIDES or (tag not in ("html", "body", "article", "main") and bool(names & ASIDE_NAMES))
-        if tag not in VOID and (aside or tag in CONTAINERS):
-            if aside:
-                self.end_line()
-            self.parents.append(self.container())
+        if tag in VOID or not (aside or tag in BLOCKS or tag in UNENDED):
+            return
+        if aside:
+            self.end_line()
+        number = self.container()
+        if tag in CONTAINERS:
+            self.parents.append(number)
+            number = len(self.parents) - 1
             if tag in ("article", "main"):
-                self.articles.add(len(self.parents) - 1)
-            self.open.append((tag, len(self.parents) - 1, aside or self.hidden()))
-            self.open_tags[tag] += 1
+                self.articles.add(number)
+        self.places[tag].append(len(self.open))
+        self.open.append((tag, number, aside or self.hidden()))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        while self.open_tags[tag]:  # closes what is open inside of it, too
-            closed = self.open.pop()[0]
-            self.open_tags[closed] -= 1
-            if closed == tag:
-                break
+        self.end(tag, UNENDED.get(tag, ()))
 
     def hidden(self) -> bool:
         return bool(self.open) and self.open[-1][2]
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not self.hidden():
             self.words.append(data)
 

@@ -46,6 +46,23 @@ def test_text_around_the_longest_part_stays():
         assert main_text(second).split("\n") == [*want, text]
 
 
+def test_hidden_parts_end_without_end_tags():
+    for page in (
+        "<head><title>Title</title><body><p>a<p>b",
+        "<head><title>Title</title><meta name=x><p>a<p>b",
+        "<head><title>Title</title> a<p>b",
+        "<div><p class=notice>x<p>a<p>b</div>",
+        "<div><p>a</p><p><span class=ad>x</p><p>b</div>",
+        "<ul><li class=ad>x<ul><li>y</ul>z<li>a<li>b</ul>",
+        "<ul><li><div class=ad>x<li>a<li>b</ul>",
+        "<nav><li>x<li>y</nav><p>a<p>b",
+        "<ul><li><nav><li>x<li>y</nav><li>a<li>b</ul>",
+        "<dl><dt class=ad>x<dd>a<dt class=ad>x<dd>b</dl>",
+        "<table><tr class=ad><td>x<tr><td class=ad>y<td>a<tr><th class=ad>x<table><tr><td>y</table>z<tr><td>b</table>",
+    ):
+        assert main_text(page) == "a\nb", page
+
+
 def test_odd_pages(spark):
     assert [main_text(page) for page in (None, "", "<p>", "<nav>Home</nav>", "plain  text", "<p>a<p>b")] == [
         "", "", "", "", "plain text", "a\nb"
