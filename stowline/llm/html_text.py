@@ -8,7 +8,9 @@ content and the rest.  If the innermost element that holds nearly all content
 lies in an article or main element, all lines of such elements with content are
 the main text; otherwise those of the smallest element that holds all content.
 Left out are parts that say what they are: menus, page headers and footers,
-sidebars, notices, adverts, forms, comments."""
+sidebars, notices, adverts, forms, comments.  A part that only a class, id or
+role calls so stays if it holds most of the content, unless an article stands
+beside it."""
 
 from __future__ import annotations
 
@@ -35,12 +37,17 @@ ASIDES = set(
     "aside button dialog footer form head header iframe menu nav noscript object script select style svg template"
     " textarea".split()
 )
-#: The same, said by a class, id or role.
+#: The same, said by a class, id or role, alone or joined with PART_WORDS.
 ASIDE_NAMES = set(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer form header menu modal nav navbar navigation newsletter notice popup"
     " promo related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+PART_WORDS = set(
+    "area articles bar block body bottom box button buttons container desktop fixed form global google icons inner"
+    " item items left link links list main media mobile outer page posts primary right secondary section signup site"
+    " slot sticky stories tabs text top trail unit widgets wrap wrapper".split()
+)
 #: Elements that may lack an end tag, and what encloses them so that no tag within ends them.
 UNENDED = {
     "head": {"template"},
@@ -68,11 +75,19 @@ SIGMA = 1.5
 REGION_SHARE = 0.9
 
 
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role such as ``sidebar`` or ``site-footer`` names
+    an aside; ``has-sidebar`` and ``search-methods`` name something else."""
+    words = {word for word in re.split(r"[_-]+", name.lower()) if word and not word[0].isdigit()}
+    return bool(words & ASIDE_NAMES) and words <= ASIDE_NAMES | PART_WORDS
+
+
 class _Lines(HTMLParser):
     """Gathers ``lines``: (text, tags, innermost container) outside of ASIDES.
 
     Containers are numbered as they open, from 1; ``parents`` has the container
-    around each, 0 for none; ``articles`` are the article and main elements."""
+    around each, 0 for none; ``articles`` are the article and main elements,
+    ``named`` the elements that a name calls an aside; they count as containers."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -81,6 +96,7 @@ class _Lines(HTMLParser):
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # where each tag stands in ``open``
         self.parents = [0]
         self.articles: set[int] = set()
+        self.named: set[int] = set()
         self.words: list[str] = []
         self.tags = 0
 
@@ -99,6 +115,8 @@ class _Lines(HTMLParser):
         ``walls`` stands between."""
         places = self.places[tag]
         if places and not any(self.places[wall] and self.places[wall][-1] > places[-1] for wall in walls):
+            if self.container() != (self.open[places[-1] - 1][1] if places[-1] else 0):
+                self.end_line()
             for _ in range(len(self.open) - places[-1]):
                 self.places[self.open.pop()[0]].pop()
 
@@ -116,23 +134,25 @@ class _Lines(HTMLParser):
             self.end_head()
         for ended in ENDS.get(tag, ()):
             self.end(ended, ITEM_WALLS if ended in ("li", "dd", "dt") else UNENDED[ended])
-        names = {
-            part
-            for name, value in attrs
-            if name in ("class", "id", "role") and value
-            for part in re.split(r"[\s_-]+", value.lower())
-        }
-        aside = tag in ASIDES or (tag not in ("html", "body", "article", "main") and bool(names & ASIDE_NAMES))
-        if tag in VOID or not (aside or tag in BLOCKS or tag in UNENDED):
+        # Ids of headings, terms and inline elements are anchors, made from their text.
+        telling = ("class", "id", "role") if tag in CONTAINERS or tag == "td" else ("class", "role")
+        named = tag not in ("html", "body") and any(
+            names_aside(name) for kind, value in attrs if kind in telling and value for name in value.split()
+        )
+        aside = tag in ASIDES
+        if tag in VOID or not (aside or named or tag in BLOCKS or tag in UNENDED):
             return
-        if aside:
+        if aside or named:
             self.end_line()
         number = self.container()
-        if tag in CONTAINERS:
+        if tag in CONTAINERS or named:
             self.parents.append(number)
             number = len(self.parents) - 1
             if tag in ("article", "main"):
-                self.articles.add(number)
+                if not named:
+                    self.articles.add(number)
+            elif named:
+                self.named.add(number)
         self.places[tag].append(len(self.open))
         self.open.append((tag, number, aside or self.hidden()))
 
@@ -152,15 +172,8 @@ class _Lines(HTMLParser):
             self.words.append(data)
 
 
-def main_text(html: str | None) -> str:
-    """The content blocks of a page, each on a line of its own; empty for null,
-    empty or text-free input."""
-    page = _Lines()
-    page.feed(html or "")
-    page.close()
-    page.end_line()
-    if not page.lines:
-        return ""
+def _find_content(page: _Lines) -> tuple[np.ndarray, list[float]]:
+    """Which lines are content, and how much of it each container holds."""
     texts, tags, containers = zip(*page.lines)
     sizes = np.array([len(text) for text in texts], dtype=float)
     ratios = sizes / np.maximum(1, tags)
@@ -172,6 +185,40 @@ def main_text(html: str | None) -> str:
     held = np.bincount(containers, np.where(content, sizes, 0), len(page.parents)).tolist()
     for element in range(len(held) - 1, 0, -1):  # inner containers have larger numbers
         held[page.parents[element]] += held[element]
+    return content, held
+
+
+def _drop_named(page: _Lines) -> None:
+    """Drop the lines of elements that a name calls an aside, but for those that
+    hold most of the content and have no article beside them."""
+    held = _find_content(page)[1]
+    around = [int(element in page.articles) for element in range(len(held))]
+    within = around.copy()
+    for element in range(1, len(held)):
+        around[element] += around[page.parents[element]]
+    for element in range(len(held) - 1, 0, -1):
+        within[page.parents[element]] += within[element]
+    dropped = [False] * len(held)
+    for element in range(1, len(held)):
+        beside = not within[element] and around[element] < within[0]
+        small = held[element] <= held[0] / 2
+        dropped[element] = dropped[page.parents[element]] or (element in page.named and (small or beside))
+    page.lines = [line for line in page.lines if not dropped[line[2]]]
+
+
+def main_text(html: str | None) -> str:
+    """The content blocks of a page, each on a line of its own; empty for null,
+    empty or text-free input."""
+    page = _Lines()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    if page.lines and page.named:
+        _drop_named(page)
+    if not page.lines:
+        return ""
+    content, held = _find_content(page)
+    texts, _, containers = zip(*page.lines)
     located = max(element for element, size in enumerate(held) if size >= REGION_SHARE * held[0])
     whole = [0] * len(held)  # the outermost article or main element around each, 0 for none
     for element in range(1, len(held)):

@@ -60,7 +60,22 @@ def test_hidden_parts_end_without_end_tags():
         "<dl><dt class=ad>x<dd>a<dt class=ad>x<dd>b</dl>",
         "<table><tr class=ad><td>x<tr><td class=ad>y<td>a<tr><th class=ad>x<table><tr><td>y</table>z<tr><td>b</table>",
     ):
-        assert main_text(page) == "a\nb", page
+        assert main_text(f"{page}<p>{LONG}") == f"a\nb\n{LONG.strip()}", page
+
+
+def test_names_hide_only_what_they_name():
+    text = LONG.strip()
+    inner = f"""<h1 id="comments">Title</h1><h2 id="search-methods">Methods</h2><p>{LONG}</p>
+      <h2 id="social-effects">Effects</h2><h2><span id="search">Search</span></h2><p>{LONG}</p>"""
+    want = ["Title", "Methods", text, "Effects", "Search", text]
+    asides = f"""<div class="site-footer">x</div><div id="cookie-banner">x</div><ul class="menu-item-12"><li>x</ul>
+      <div class="ad-slot">{LONG}</div>"""
+    for around in ('class="layout has-sidebar"', 'id="page-with-comments"', 'class="widget"', 'id="menu"'):
+        for tag in ("article", "div"):
+            page = f"<body>{asides}<div {around}><{tag}>{inner}</{tag}</div>{asides}</body>"
+            assert main_text(page).split("\n") == want, (around, tag)
+    short = "<article><p>Short <span class=ad>x</span> text.</p></article>"
+    assert main_text(f"<div class=ad>{LONG}</div>{short}<div id=comments>{LONG * 9}</div>") == "Short\ntext."
 
 
 def test_odd_pages(spark):
