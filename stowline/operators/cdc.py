@@ -33,6 +33,7 @@ CONNECT_TYPES = {
     "string": T.StringType(),
     "bytes": T.BinaryType(),
 }
+INTEGERS = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType())  # narrow to wide
 # Logical type name of a date carried as days since 1970.
 DAYS_SINCE_EPOCH = "io.debezium.time.Date"
 # The same for a timestamp without time zone, as microseconds since 1970.
@@ -231,6 +232,30 @@ def change_rows(
     )
 
 
+def history_rows(
+    changes: DataFrame, schemas: tuple[str, ...] = DEFAULT_SCHEMAS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """The change rows of every captured table in ``schemas``, each read by its
+    own layout, with the columns of all.  The default table's come first; a
+    column whose type does not fit that of an earlier table is named
+    '<schema>_<table>_<column>'."""
+    layouts = {(schema, DEFAULT_TABLE): with_declared(None) for schema in schemas}
+    for (schema, table), layout in derive_layouts(changes).items():
+        if schema in schemas:
+            layouts[schema, table] = with_declared(layout) if table == DEFAULT_TABLE else layout
+    history, types = None, {}
+    for (schema, table), layout in layouts.items():
+        rows = change_rows(changes, layout, (schema,), keep, table).select(*keep, *mirror_columns(layout))
+        for field in rows.schema:
+            kind = types.setdefault(field.name.lower(), field.dataType)
+            if {kind, field.dataType} <= set(INTEGERS) and INTEGERS.index(field.dataType) <= INTEGERS.index(kind):
+                rows = rows.withColumn(field.name, F.col(f"`{field.name}`").cast(kind))
+            elif kind != field.dataType:
+                rows = rows.withColumnRenamed(field.name, f"{schema}_{table}_{field.name}")
+        history = rows if history is None else history.unionByName(rows, allowMissingColumns=True)
+    return history
+
+
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the one with the greatest (__source_ts_ms, __lsn).
     Rows with null time and position (snapshot seeds) sort before all

@@ -39,9 +39,9 @@ def _mirror(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cdc_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append-only history: one flattened row per distinct change event of
-    the listed source schemas, appended to a history table."""
-    rows, layout = _rows_and_layout(spark, base_dir, keep=cdc.EVENT_IDENTITY)
-    history = cdc.distinct_events(rows).select(*cdc.mirror_columns(layout))
+    every table in the listed source schemas, appended to a history table."""
+    changes = _changes(spark, base_dir).withColumn("__event", F.struct(*cdc.EVENT_IDENTITY))
+    history = cdc.history_rows(changes, keep=("__event",)).dropDuplicates(["__event"]).drop("__event")
     out = work_folder(spark, "cdc_change_log")
     history.write.mode("append").parquet(out)
     return spark.read.parquet(out)

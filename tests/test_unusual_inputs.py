@@ -10,7 +10,7 @@ import pytest
 
 from stowline.operators import cdc
 from stowline.plans import lines
-from stowline.plans.cdc import cdc_live_rows, cdc_mirror, cdc_routed_tables, write_mirrors
+from stowline.plans.cdc import cdc_change_log, cdc_live_rows, cdc_mirror, cdc_routed_tables, write_mirrors
 from stowline.session import work_folder
 from stowline.streaming import jobs
 from stowline.streaming.versioned import VersionedTable
@@ -63,6 +63,15 @@ def test_tables_may_share_a_column_name_with_different_types(spark):
     assert (user.done, user.mail) == ("yes", "m")
 
 
+def test_history_holds_every_captured_table(spark):
+    users = {"id": "int32", "done": "string", "topic": "string"}
+    user = event(2, {"id": 7, "done": "yes", "topic": "m"}, users, "users")
+    folder = store(spark, [event(1, {"id": 1, "title": "a", "done": True}), user, user])
+    todo, user = cdc_change_log(spark, folder).orderBy("__lsn").collect()
+    assert (todo.id, todo.title, todo.done, todo["__table"], todo.topic) == (1, "a", True, "todos", None)
+    assert (user.id, user.done, user.public_users_done, user["__table"], user.topic) == (7, None, "yes", "users", "m")
+
+
 def test_a_type_change_within_a_table_is_refused(spark):
     events = [event(1, {"id": 1}, TODO), event(2, {"id": 1}, TODO | {"done": "string"})]
     with pytest.raises(ValueError, match="done"):
