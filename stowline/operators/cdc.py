@@ -274,6 +274,18 @@ def mirror(rows: DataFrame, layout: RowLayout) -> DataFrame:
     return latest_per_key(rows.select(*mirror_columns(layout)), list(layout.key)).select(*mirror_columns(layout))
 
 
+def merge_mirror(old: DataFrame | None, rows: DataFrame, layout: RowLayout) -> DataFrame:
+    """The mirror ``old`` with newer change rows applied.  Columns that only
+    ``old`` has stay; at equal time and position, as repeated snapshots have,
+    the new row counts."""
+    if old is None:
+        return mirror(rows, layout)
+    columns = layout.columns() + [c for c in old.columns if c not in mirror_columns(layout)] + list(METADATA_COLUMNS)
+    new = rows.select(F.lit(True).alias("__new"), *mirror_columns(layout))
+    both = new.unionByName(old.withColumn("__new", F.lit(False)), allowMissingColumns=True)
+    return latest_per_key(both, list(layout.key)).select(*columns)
+
+
 def snapshot_seed(table_rows: DataFrame, layout: RowLayout, table: str = "todos", db: str = "postgres") -> DataFrame:
     """Rows of the operational table as snapshot reads that sort before every
     change: op 'r', not deleted, no source time or log position."""

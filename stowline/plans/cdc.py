@@ -108,8 +108,8 @@ def write_mirrors(
     """Mirror ``tables`` (default: every captured table), each as the next
     version of a table of its own under ``root``; returns these by name.
 
-    Each mirror has its own table's columns.  One that got no events keeps its
-    last complete state."""
+    Each mirror has its own table's columns.  Keys without events, and mirrors
+    without any, keep their last state."""
     mirrors = {}
     for name, (server, schema, table, layout) in (tables or captured_tables(changes)).items():
         if table == cdc.DEFAULT_TABLE:
@@ -117,7 +117,8 @@ def write_mirrors(
         rows = cdc.change_rows(changes, layout, (schema,), table=table).filter(F.col("__server") == server)
         mirrors[name] = VersionedTable(changes.sparkSession, f"{root}/{name}")
         last = mirrors[name].current_version()
-        mirrors[name].commit(cdc.mirror(rows, layout), 0 if last is None else last + 1)
+        old = None if last is None else mirrors[name].read(last)
+        mirrors[name].commit(cdc.merge_mirror(old, rows, layout), 0 if last is None else last + 1)
     return mirrors
 
 

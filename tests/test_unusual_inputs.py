@@ -63,6 +63,21 @@ def test_tables_may_share_a_column_name_with_different_types(spark):
     assert (user.done, user.mail) == ("yes", "m")
 
 
+def test_mirrors_keep_keys_without_new_events(spark):
+    root = work_folder(spark, "mirrors")
+    rich = TODO | {"mail": "string"}
+    first = [event(n, {"id": n, "title": "old", "done": True, "mail": "m"}, rich) for n in (1, 2, 3)]
+    later = [event(4, {"id": 2, "title": "new", "done": True}), event(0, {"id": 3, "title": "late", "done": True})]
+    for events in (first, later, later):
+        (mirror,) = write_mirrors(spark.createDataFrame(events, EVENT), root).values()
+        rows = {r.id: (r.title, r.mail) for r in mirror.read().collect()}
+    assert rows == {1: ("old", "m"), 2: ("new", None), 3: ("old", "m")}
+    for name in ("before", "after"):  # a snapshot taken again
+        snapshot = spark.createDataFrame([(1, name)], "id bigint, name string")
+        (mirror,) = write_mirrors(cdc.snapshot_events(snapshot, "things", "srv"), root).values()
+        assert [r.name for r in mirror.read().collect()] == [name]
+
+
 def test_history_holds_every_captured_table(spark):
     users = {"id": "int32", "done": "string", "topic": "string"}
     user = event(2, {"id": 7, "done": "yes", "topic": "m"}, users, "users")
