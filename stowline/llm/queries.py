@@ -5,9 +5,11 @@ result is text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.llm.disclosure import FORMS, KINDS, find_disclosures
+from stowline.llm.divergence import audit_sources
 from stowline.llm.exact_dedup import find_copies
 from stowline.llm.html_text import extract_text
 from stowline.llm.mixing import mix_sources
@@ -96,3 +98,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or words that disclose it."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    forms = KINDS[: len(FORMS)]
+    return find_disclosures(read(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(kind) for kind in forms),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*forms))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's choice of words is from every other's, and the words that set it apart."""
+    return audit_sources(read(spark, folder, "documents"))
