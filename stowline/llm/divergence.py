@@ -14,6 +14,9 @@ pair of sources."""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +26,9 @@ from stowline.llm.tables import columns_as, staged
 from stowline.operators.numbering import number_rows
 
 ONE = 1_000_000_000  # probabilities are integers: parts of this
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TERM = "[^\\x00-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
+#: For each byte of a text: letters in lower case, bytes of characters outside ASCII as they are, else a blank.
+LETTERS = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
+HELD = 500_000  # counts that a task holds before it hands them on
 PARTS = 64  # tasks that share a language's terms
 BLOCK = 512  # sources that a task compares with as many others
 BITS = 64
@@ -40,18 +44,45 @@ def _gap(p: Column, q: Column) -> Column:
     return F.call_function("div", (p - q) * (p - q), p + q)
 
 
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each term occurs in a group of documents, and in how many of them."""
+    counts: dict[tuple, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        for (lang, source), (times, docs) in counts.items():
+            columns = {
+                "lang": pa.array([lang] * len(times), pa.string()),
+                "source": pa.array([source] * len(times), pa.string()),
+                "term": pa.array(times.keys(), pa.binary()).cast(pa.string()),
+                "n": pa.array(times.values(), pa.int64()),
+                "docs": pa.array(docs[term] for term in times),
+            }
+            if times:
+                yield pa.RecordBatch.from_pydict(columns)
+        counts.clear()
+
+    held = 0
+    for batch in batches:
+        for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
+            times, docs = counts[lang, source]
+            terms = text.translate(LETTERS).split()
+            held -= len(times)
+            times.update(terms)
+            docs.update(set(terms))
+            held += len(times)
+            if held > HELD:
+                yield from hand_on()
+                held = 0
+    yield from hand_on()
+
+
 def count_terms(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """Counts of the kept terms by (lang, source, term), and all groups with
     ``total`` (occurrences of kept terms), ``lang_total`` and ``terms`` (kept in
     the language)."""
-    words = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0))
-    seen = F.concat(
-        F.transform("words", lambda w: F.struct(w.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("docs"))),
-        F.transform(F.array_distinct("words"), lambda w: F.struct(w.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("docs"))),
-    )
     counted = staged(
-        docs.select("lang", "source", words.alias("words"))
-        .select("lang", "source", F.inline(seen))
+        docs.select("lang", "source", F.col("text").cast("binary"))
+        .mapInArrow(_tally, "lang string, source string, term string, n bigint, docs bigint")
         .groupBy("lang", "source", "term")
         .agg(F.sum("n").alias("count"), F.sum("docs").alias("docs")),
         "divergence/counts",

@@ -15,7 +15,7 @@ def plain_audit(rows: list[tuple], min_docs: int) -> list[tuple]:
     groups, docs = defaultdict(Counter), defaultdict(Counter)
     for text, lang, source in rows:
         lowered = re.sub("[A-Z]", lambda m: m.group().lower(), text or "")
-        terms = re.findall(divergence.TERM, lowered)
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered)
         groups[lang or "", source or ""].update(terms)
         docs[lang or ""].update(set(terms))
     out = []
@@ -55,5 +55,6 @@ def test_audit(spark, monkeypatch):
     assert {r[2] for r in want} == {"pair", "term"} and len(want) > 150
     assert sorted(map(tuple, audit_sources(frame.repartition(5)).collect())) == want
     monkeypatch.setattr(divergence, "BLOCK", 3)
+    monkeypatch.setattr(divergence, "HELD", 20)
     assert sorted(map(tuple, audit_sources(frame).collect())) == want
     assert audit_sources(frame.limit(0)).count() == 0
