@@ -84,8 +84,9 @@ def cut_windows(turns: Iterator[tuple[str | None, str, int]], budget: int, histo
     """Windows over a conversation's turns (role, formatted text, tokens).
 
     Whole turns are taken while their prefix sum stays within the budget, less
-    the system turn and at most ``history`` tokens of repeated turns.  A turn
-    that exceeds the budget alone gets a window of its own, uncut."""
+    the system turn and at most ``history`` tokens of repeated turns.  Repeated
+    turns give way to a long new one, oldest first.  A turn that exceeds the
+    budget with the system turn alone gets a window of its own, uncut."""
     system: Turn | None = None
     repeated: list[Turn] = []
     fresh: list[Turn] = []
@@ -97,7 +98,8 @@ def cut_windows(turns: Iterator[tuple[str | None, str, int]], budget: int, histo
             yield _window(repeated, fresh)
             recent = [old for old in chain(repeated, fresh) if old is not system]
             end = recent[-1].total if recent else 0
-            repeated = [old for old in recent if end - old.total + old.tokens <= history]
+            room = min(history, budget - tokens - (system.tokens if system else 0))
+            repeated = [old for old in recent if end - old.total + old.tokens <= room]
             if system:
                 repeated.insert(0, system)
             fresh, taken = [], total - tokens

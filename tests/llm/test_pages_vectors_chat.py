@@ -78,6 +78,35 @@ def test_names_hide_only_what_they_name():
     assert main_text(f"<div class=ad>{LONG}</div>{short}<div id=comments>{LONG * 9}</div>") == "Short\ntext."
 
 
+def test_forms_around_the_page_and_comments_of_any_length():
+    text = LONG.strip()
+    article = f"<h1>Title</h1><p>{LONG}</p><p>End.</p>"
+    want = ["Title", text, "End."]
+    controls = "<label>Name</label><input name=q><select><option>One</select><button>Go</button>"
+    talk = f"<p>Reader: {LONG}</p>" * 9
+    menu = "<div>" + "".join(f"<a href=/{i}>Section {i} of the site</a> " for i in range(9)) + "</div>"
+    pages = [
+        f"<form id=aspnet>{controls}<nav>Home</nav><article>{article}</article></form>",
+        f"<form>{controls}<div>{article}</div></form>",
+        f"<div><p>{LONG}</p></div><form><p>Sign up for news by mail.</p></form>",
+        f"<article>{article}<div id=comments>{talk}</div></article>",
+        f"<div>{article}</div><div id=comments>{talk}</div>",
+        f"<main>{article}<section class=comments>{talk}</section></main>",
+        f"<article>{article}</article><section class=comments><article>{talk}</article><article>{talk}</article></section>",
+        *(f"<article>{article}<div class={name}>{talk}</div></article>" for name in ("user-comments", "reader-comments", "comment-thread")),
+        f"<article>{article}<ins class=adsbygoogle>Buy now</ins></article>",
+        f"<div>{menu}<div>{article}</div></div>",
+        f"{menu}<div>{article}</div>{menu}",
+    ]
+    for page in pages:
+        assert main_text(f"<body>{page}</body>").split("\n") == ([text] if "Sign up" in page else want), page[:200]
+    listed = "<ul>" + "".join(f"<li><a href=/{i}>Source {i}</a>" for i in range(5)) + "</ul>"
+    for tag in ("article", "div"):
+        page = f"{menu}<{tag}>{article}{listed}<p>{LONG}</p></{tag}>"
+        assert main_text(page).split("\n") == [*want, *(f"Source {i}" for i in range(5)), text]
+    assert main_text(f"<div class=comments-open><p>{LONG}</p></div>") == text
+
+
 def test_odd_pages(spark):
     assert [main_text(page) for page in (None, "", "<p>", "<nav>Home</nav>", "plain  text", "<p>a<p>b")] == [
         "", "", "", "", "plain text", "a\nb"
@@ -154,6 +183,20 @@ def test_windows_keep_the_system_turn_and_mask_history():
     assert learned == [f"assistant {i}" for i in range(6)]
 
 
+def test_windows_stay_within_the_budget():
+    rng = random.Random(6)
+    for _ in range(300):
+        turns = [(rng.choice(["user", "assistant", "system"]), "x", rng.choice([5, 100, 250, 900, 1000, 1100])) for _ in range(12)]
+        system = next((n for role, _, n in turns if role == "system"), 0)
+        made = list(cut_windows(((role, format_turn(role, text), n) for role, text, n in turns), 1024, 256))
+        fresh = [len(read_turns(window.text[window.fresh_from :])) for window in made]
+        assert sum(fresh) == len(turns)
+        for window, new in zip(made, fresh):
+            longest = max(n for _, _, n in turns)
+            assert window.tokens <= 1024 or (new == 1 and window.tokens <= longest + system)
+            assert window.tokens <= 1024 or len(read_turns(window.text)) <= 2
+
+
 def test_long_turn_after_the_system_turn():
     turns = [("system", "Be kind.", 20), ("user", "A long question.", 1100), ("assistant", "An answer.", 30)]
     windows = list(cut_windows(((role, format_turn(role, text), n) for role, text, n in turns), 1024, 256))
