@@ -175,7 +175,7 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     Ids are whole numbers.  Null texts are empty; texts shorter than ``length``
     bytes stay whole; rows that share an id do not remove each other's text; a
     row without an id yields to all others.  An empty table gives no rows."""
-    texts = columns_as(docs, id=id_col, text=text_col)
+    texts = columns_as(docs, id=id_col, text=text_col).withColumn("id", F.col("id").cast("bigint"))
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = total // PART_BYTES + 1
     spread = F.xxhash64("id", F.crc32(F.col("text").cast("binary")))
@@ -283,7 +283,6 @@ def find_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text
     results = segments.groupBy("bucket").applyInArrow(
         compare_segments, "part int, names binary, begin binary, end binary, least binary"
     )
-    kind = docs.schema[id_col].dataType.simpleString()
     return by_part.cogroup(results.groupBy("part")).applyInArrow(
-        remove, f"doc_id {kind}, removed array<struct<start:bigint,end:bigint>>, kept binary"
+        remove, "doc_id bigint, removed array<struct<start:bigint,end:bigint>>, kept binary"
     )

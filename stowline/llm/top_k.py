@@ -95,7 +95,7 @@ def top_products(
     there are no rows."""
     numbers = F.transform("v", lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
     usable = columns_as(vectors, vec_id=id_col, v=vector_col).where(F.col("vec_id").isNotNull() & _usable(F.col("v")))
-    fixed = staged(usable.select("vec_id", numbers.alias("v"), is_query.alias("asks")), "top_k")
+    fixed = staged(usable.select(F.col("vec_id").cast("bigint"), numbers.alias("v"), is_query.alias("asks")), "top_k")
     rows, queries, width = fixed.agg(
         F.count("*"), F.coalesce(F.sum(F.col("asks").cast("bigint")), F.lit(0)), F.coalesce(F.max(F.size("v")), F.lit(0))
     ).first()

@@ -124,7 +124,7 @@ def test_top_products(spark):
     vectors[100] = 0
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
     odd = [(700, None, "x"), (800, [None] * 8, "x"), (900, [float("nan")] * 8, "x"), (901, [float("inf")] * 8, "x")]
-    frame = spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<float>, score string")
+    frame = spark.createDataFrame(rows + odd, "vec_id int, embedding array<float>, score string")
     whole = np.floor(1024 * vectors.astype(float)).astype(int)
     want = []
     for query in range(0, 700, 100):
