@@ -113,6 +113,25 @@ def distinct_events(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(list(EVENT_IDENTITY))
 
 
+SOURCE_COLUMNS = ("source_server", "source_schema", "source_table")
+
+
+def stage_by_source(changes: DataFrame, path: str) -> DataFrame:
+    """The events written to ``path``, tombstones left out, in a partition for each
+    source table.  Each table's job then reads and parses its own events only."""
+    source = F.from_json("value", "payload STRUCT<source: STRUCT<name: STRING, schema: STRING, table: STRING>>")
+    named = [source["payload"]["source"][part].alias(c) for part, c in zip(("name", "schema", "table"), SOURCE_COLUMNS)]
+    dealt = without_tombstones(changes).select(*changes.columns, *named)
+    dealt.write.partitionBy(*SOURCE_COLUMNS).parquet(path)
+    return changes.sparkSession.read.schema(dealt.schema).parquet(path)
+
+
+def events_of(events: DataFrame, schema: str, table: str, server: str | None = None) -> DataFrame:
+    """One source table's events out of those that ``stage_by_source`` has dealt."""
+    own = events.where((F.col("source_schema") == schema) & (F.col("source_table") == table))
+    return (own if server is None else own.where(F.col("source_server") == server)).drop(*SOURCE_COLUMNS)
+
+
 def event_schemas(changes: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per event: the columns in ``keep``, source schema and table, source time, the row columns (as
     listed by the value schema's row struct) with their types, and the key
@@ -183,6 +202,17 @@ def with_declared(layout: RowLayout | None, declared=DECLARED_FIELDS) -> RowLayo
     return RowLayout(found + tuple(f for f in declared if f[0] not in known), layout.key if layout else ("id",))
 
 
+def merge_layouts(old: RowLayout | None, new: RowLayout) -> RowLayout:
+    """``old`` with the columns that only ``new`` has; a column whose type changed is refused."""
+    if old is None:
+        return new
+    known = {name: kind for name, *kind in old.fields}
+    for name, *kind in new.fields:
+        if known.setdefault(name, kind) != kind:
+            raise ValueError(f"column {name} changed type: {known[name]} and {kind}")
+    return RowLayout(tuple((name, *kind) for name, kind in known.items()), old.key)
+
+
 def derive_layout(
     changes: DataFrame, schemas: tuple[str, ...] = DEFAULT_SCHEMAS, table: str = DEFAULT_TABLE
 ) -> RowLayout:
@@ -233,19 +263,19 @@ def change_rows(
 
 
 def history_rows(
-    changes: DataFrame, schemas: tuple[str, ...] = DEFAULT_SCHEMAS, keep: tuple[str, ...] = ()
+    events: DataFrame, schemas: tuple[str, ...] = DEFAULT_SCHEMAS, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The change rows of every captured table in ``schemas``, each read by its
-    own layout, with the columns of all.  The default table's come first; a
+    """The change rows of every captured table in ``schemas``, out of events dealt
+    by ``stage_by_source``, each read by its own layout, with the columns of all.  The default table's come first; a
     column whose type does not fit that of an earlier table is named
     '<schema>_<table>_<column>'."""
     layouts = {(schema, DEFAULT_TABLE): with_declared(None) for schema in schemas}
-    for (schema, table), layout in derive_layouts(changes).items():
+    for (schema, table), layout in derive_layouts(events.drop(*SOURCE_COLUMNS)).items():
         if schema in schemas:
             layouts[schema, table] = with_declared(layout) if table == DEFAULT_TABLE else layout
     history, types = None, {}
     for (schema, table), layout in layouts.items():
-        rows = change_rows(changes, layout, (schema,), keep, table).select(*keep, *mirror_columns(layout))
+        rows = change_rows(events_of(events, schema, table), layout, (schema,), keep, table).select(*keep, *mirror_columns(layout))
         for field in rows.schema:
             kind = types.setdefault(field.name.lower(), field.dataType)
             if {kind, field.dataType} <= set(INTEGERS) and INTEGERS.index(field.dataType) <= INTEGERS.index(kind):

@@ -25,11 +25,12 @@ def _decoded(topic: DataFrame, keep: list[str]) -> DataFrame:
     return decode_json(topic.withColumn("_text", utf8_text(F.col("value"))), "_text", keep)
 
 
-def parsed_messages(topic: DataFrame) -> DataFrame:
-    """The six text columns of the parsed table: id from the key; the record
-    fields from the decoded value when it decodes (missing due allowed),
-    else null.  The id inside the value is ignored."""
-    keyed = topic.withColumn("_key_id", decode_key(F.col("key")).cast("string"))
+def parsed_messages(topic: DataFrame, record_id: Column | None = None) -> DataFrame:
+    """The six text columns of the parsed table: id from the key (or
+    ``record_id``); the record fields from the decoded value when it decodes
+    (missing due allowed), else null.  The id inside the value is ignored."""
+    own_id = decode_key(F.col("key")).cast("string") if record_id is None else record_id
+    keyed = topic.withColumn("_key_id", own_id)
     decoded = _decoded(keyed, ["_key_id"])
     usable = F.col("error").isNull() | (F.col("error") == MISSING_DUE)
 
@@ -46,6 +47,33 @@ def parsed_messages(topic: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(topic: DataFrame) -> DataFrame:
+    """One message of each key and value.  Messages without a key stay, as they
+    cannot be told to be repeats.  In a stream, what was seen is kept for good, as
+    hashes, so a repeat is known in any later batch."""
+    own = F.when(F.col("key").isNull(), F.struct("topic", "partition", "offset"))
+    marked = topic.select("*", own.alias("_own"), F.sha2("key", 256).alias("_key"), F.sha2("value", 256).alias("_value"))
+    return marked.dropDuplicates(["_own", "_key", "_value"]).drop("_own", "_key", "_value")
+
+
+def without_records(raw: DataFrame, parsed: DataFrame, gone: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw and the parsed message table without the messages of the records
+    in ``gone``, found by their key or by the id in their value.
+
+    A parsed row doesn't show which message it came from, so as many equal rows
+    are taken out as there are messages gone.  It has its message's key as id, or
+    none if the key wasn't an id."""
+    marked = (
+        with_value_id(raw)
+        .join(gone.select(F.col("gone").cast("string").alias("key"), F.lit(True).alias("by_key")), "key", "left")
+        .join(gone.select(F.col("gone").alias("value_id"), F.lit(True).alias("by_value")), "value_id", "left")
+    )
+    goes = F.col("by_key").isNotNull() | F.col("by_value").isNotNull()
+    taken = parsed_messages(marked.where(goes).select("key", "value"), F.col("key"))
+    without_id = taken.exceptAll(parsed).withColumn("id", F.lit(None).cast("string"))
+    return marked.where(~goes).select("key", "value"), parsed.exceptAll(taken).exceptAll(without_id)
+
+
 def split_fragments(topic: DataFrame) -> DataFrame:
     """The value split at every comma, pieces 0-4 kept verbatim as title,
     description, done, due and startdate; missing pieces are null."""

@@ -37,22 +37,38 @@ def _mirror(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdc.mirror(rows, layout)
 
 
-def cdc_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+def cdc_change_log(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Append-only history: one flattened row per distinct change event of
-    every table in the listed source schemas, appended to a history table."""
+    every table in the listed source schemas.  A later run with the same ``root``
+    adds the events that the history lacks."""
+    root = root or work_folder(spark, "cdc_change_log")
+    history = VersionedTable(spark, f"{root}/history")
+    version = next_version(history)
     changes = _changes(spark, base_dir).withColumn("__event", F.struct(*cdc.EVENT_IDENTITY))
-    history = cdc.history_rows(changes, keep=("__event",)).dropDuplicates(["__event"]).drop("__event")
-    out = work_folder(spark, "cdc_change_log")
-    history.write.mode("append").parquet(out)
-    return spark.read.parquet(out)
+    if version:
+        changes = changes.join(history.read_all().select("__event"), "__event", "left_anti")
+    events = cdc.stage_by_source(changes, f"{root}/events/{run_suffix()}")
+    history.commit(cdc.history_rows(events, keep=("__event",)).dropDuplicates(["__event"]), version)
+    return history.read_all().drop("__event")
 
 
-def cdc_mirror(spark: SparkSession, base_dir: str) -> DataFrame:
+def cdc_mirror(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """One current row per key, deleted keys kept as flagged rows; written
-    as the mirror table."""
-    out = work_folder(spark, "cdc_mirror")
-    _mirror(spark, base_dir).write.parquet(out)
-    return spark.read.parquet(out)
+    as the mirror table.  A later run with the same ``root`` goes on with it."""
+    mirror = VersionedTable(spark, root or work_folder(spark, "cdc_mirror"))
+    continue_mirror(mirror, *_rows_and_layout(spark, base_dir))
+    return mirror.read()
+
+
+def next_version(table: VersionedTable) -> int:
+    last = table.current_version()
+    return 0 if last is None else last + 1
+
+
+def continue_mirror(mirror: VersionedTable, rows: DataFrame, layout: cdc.RowLayout) -> None:
+    """Apply change rows to the last version of ``mirror``, as its next one."""
+    version = next_version(mirror)
+    mirror.commit(cdc.merge_mirror(mirror.read(), rows, layout), version)
 
 
 def cdc_mirror_from_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,13 +104,12 @@ class CapturedTable(NamedTuple):
 
 
 def captured_tables(
-    changes: DataFrame, schemas: tuple[str, ...] | None = None, namespace: str = "debezium", prefix: str = "debeziumcdc_"
+    events: DataFrame, schemas: tuple[str, ...] | None = None, namespace: str = "debezium", prefix: str = "debeziumcdc_"
 ) -> dict[str, CapturedTable]:
-    """Every table that has events (in ``schemas``, default: in any), by the name of
-    its mirror, '<namespace>.<prefix><server>_<schema>_<table>'."""
-    source = F.from_json("value", "payload STRUCT<source: STRUCT<name: STRING, schema: STRING, table: STRING>>")
-    captured = cdc.without_tombstones(changes).select(source["payload"]["source"].alias("s")).select("s.*").distinct()
-    layouts = cdc.derive_layouts(changes)
+    """Every table that has ``events``, dealt by source (in ``schemas``, default: in
+    any), by the name of its mirror, '<namespace>.<prefix><server>_<schema>_<table>'."""
+    captured = events.select(*cdc.SOURCE_COLUMNS).distinct()
+    layouts = cdc.derive_layouts(events.drop(*cdc.SOURCE_COLUMNS))
     return {
         f"{namespace}.{prefix}{server}_{schema}_{table}": CapturedTable(server, schema, table, layouts[schema, table])
         for server, schema, table in sorted(map(tuple, captured.collect()))  # one row per captured table
@@ -107,18 +122,19 @@ def write_mirrors(
 ) -> dict[str, VersionedTable]:
     """Mirror ``tables`` (default: every captured table), each as the next
     version of a table of its own under ``root``; returns these by name.
+    Events that aren't dealt by source yet are dealt first.
 
     Each mirror has its own table's columns.  Keys without events, and mirrors
     without any, keep their last state."""
+    dealt = set(cdc.SOURCE_COLUMNS) <= set(changes.columns)
+    events = changes if dealt else cdc.stage_by_source(changes, f"{root}/events/{run_suffix()}")
     mirrors = {}
-    for name, (server, schema, table, layout) in (tables or captured_tables(changes)).items():
+    for name, (server, schema, table, layout) in (tables or captured_tables(events)).items():
         if table == cdc.DEFAULT_TABLE:
             layout = cdc.with_declared(layout)
-        rows = cdc.change_rows(changes, layout, (schema,), table=table).filter(F.col("__server") == server)
-        mirrors[name] = VersionedTable(changes.sparkSession, f"{root}/{name}")
-        last = mirrors[name].current_version()
-        old = None if last is None else mirrors[name].read(last)
-        mirrors[name].commit(cdc.merge_mirror(old, rows, layout), 0 if last is None else last + 1)
+        rows = cdc.change_rows(cdc.events_of(events, schema, table, server), layout, (schema,), table=table)
+        mirrors[name] = VersionedTable(events.sparkSession, f"{root}/{name}")
+        continue_mirror(mirrors[name], rows, layout)
     return mirrors
 
 
@@ -131,9 +147,10 @@ def mirror_whole_database(
     changes = _changes(spark, base_dir).select("key", "value")
     for table in snapshots:
         changes = changes.unionByName(cdc.snapshot_events(read_table(spark, base_dir, table), table, "opsdb"))
-    tables = captured_tables(changes, cdc.DEFAULT_SCHEMAS)
     root = root or work_folder(spark, "mirror_whole_database")
-    mirrors = write_mirrors(changes, root, tables) if tables else {}
+    events = cdc.stage_by_source(changes, f"{root}/events/{run_suffix()}")
+    tables = captured_tables(events, cdc.DEFAULT_SCHEMAS)
+    mirrors = write_mirrors(events, root, tables) if tables else {}
     kinds = "destination string, columns array<string>, key_columns array<string>"
     out = spark.createDataFrame([], f"{kinds}, live_rows bigint, deleted_rows bigint")
     for name, mirror in mirrors.items():

@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.functions.keys import key_text
-from stowline.operators import cdc, messages
+from stowline.functions.keys import decode_key
+from stowline.operators import messages
+from stowline.operators.records import keyed_events
 from stowline.plans.cdc import _mirror, _rows_and_layout
 from stowline.plans.requests import store_and_publish
-from stowline.session import run_suffix, work_folder
-from stowline.sinks.files import register_location
+from stowline.session import path_exists, run_suffix, work_folder
+from stowline.sinks.files import move_table, register_location
+from stowline.sinks.topics import publish
 from stowline.sources.tables import read_table
 from stowline.streaming import jobs
 from stowline.streaming.versioned import VersionedTable
@@ -118,18 +120,52 @@ def created_event_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return by_id.select("id", status.alias("status")).filter(F.col("status").isNotNull())
 
 
-def purge_deleted_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw and the parsed message table without the messages of records
-    that the mirror holds as deleted, found by their key or by the id in their
-    value; returns the raw table."""
+def republish_missing_records(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFrame:
+    """Messages for live records that the database has and the topic lacks,
+    appended to the ``topic`` folder; returns what this run published.  What an
+    earlier run with the same folder published isn't missing any more."""
+    topic = topic or work_folder(spark, "republish_missing_records")
+    missing = created_event_gaps(spark, base_dir).where("status = 'not_published'").select("id")
+    if path_exists(spark, topic):
+        sent = spark.read.parquet(topic).select(decode_key(F.col("key")).alias("id"))
+        missing = missing.join(sent, "id", "left_anti")
+    live = _mirror(spark, base_dir).where(~F.col("__deleted")).join(missing, "id", "left_semi")
+    run = f"{topic}/run={run_suffix()}"
+    publish(keyed_events(live), "todo_created", run)
+    return spark.read.parquet(run).select("key", "value")
+
+
+def purge_deleted_records(
+    spark: SparkSession, base_dir: str, raw_table: str | None = None, parsed_table: str | None = None
+) -> DataFrame:
+    """Take the messages of records that the mirror holds as deleted out of the
+    raw and the parsed message table, which keep their names; returns the raw one.
+    Without names, the tables are first filled from the topic."""
     root = work_folder(spark, "purge_deleted_records")
+    if not (raw_table and parsed_table):
+        raw_table, parsed_table = stream_to_tables(_stream(spark, base_dir), root, raw_table, parsed_table)
     deleted = _mirror(spark, base_dir).filter(F.col("__deleted")).select(F.col("id").alias("gone"))
-    kept = messages.with_value_id(_topic(spark, base_dir))
-    kept = kept.join(deleted, key_text(F.col("key")) == F.col("gone").cast("string"), "left_anti")
-    kept = kept.join(deleted, F.col("value_id") == F.col("gone"), "left_anti")
-    messages.raw_messages(kept).write.parquet(f"{root}/raw")
-    messages.parsed_messages(kept).write.parquet(f"{root}/parsed")
-    return spark.read.parquet(f"{root}/raw")
+    raw, parsed = messages.without_records(spark.table(raw_table), spark.table(parsed_table), deleted)
+    # Both are written before either name moves, as the second is told from the first's old contents.
+    for rows, name in ((raw, "raw"), (parsed, "parsed")):
+        rows.write.parquet(f"{root}/purged/{name}")
+    for table, name in ((raw_table, "raw"), (parsed_table, "parsed")):
+        move_table(spark, table, f"{root}/purged/{name}")
+    return spark.table(raw_table)
+
+
+def stream_records_once(
+    spark: SparkSession, base_dir: str, parsed_table: str | None = None, root: str | None = None
+) -> DataFrame:
+    """The parsed table filled from the topic with every created record once,
+    however late a producer repeats its message."""
+    root = root or work_folder(spark, "stream_records_once")
+    table = parsed_table or f"spark_todos_{run_suffix()}"
+    once = messages.without_repeats(_stream(spark, base_dir, "todo_topic_*", max_files=1))
+    jobs.append_to_table(
+        messages.parsed_messages(once), table, f"{root}/parsed", f"{root}/checkpoint", jobs.AVAILABLE_NOW
+    ).awaitTermination()
+    return spark.table(table)
 
 
 def stream_messages_to_console(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -224,20 +260,6 @@ def _status_table(spark: SparkSession, counted: DataFrame) -> DataFrame:
     )
 
 
-def cdc_stream_upsert(spark: SparkSession, base_dir: str, max_files: int | None = None) -> DataFrame:
-    """The mirror maintained from the change stream, each micro-batch merged
-    into the version left by the previous one; returns the last committed
-    version."""
-    root = work_folder(spark, "cdc_stream_upsert")
-    table = VersionedTable(spark, f"{root}/mirror")
-    changes = _stream(spark, base_dir, "todo_changes", max_files)
-    jobs.merge_batches(changes, table, jobs.mirror_merge, f"{root}/checkpoint", jobs.AVAILABLE_NOW).awaitTermination()
-    current = table.read()
-    cols = [c for c in cdc.LEADING_COLUMNS if c in current.columns]
-    cols += [c for c in current.columns if c not in cols and c not in cdc.METADATA_COLUMNS]
-    return current.select(*cols, *cdc.METADATA_COLUMNS)
-
-
 def register_lake_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw and parsed message tables and the change mirror, each stored
     at a location, registered by location (schema read from the data) as

@@ -42,3 +42,9 @@ def work_folder(spark: SparkSession, job: str) -> str:
 def run_suffix() -> str:
     """A short unique suffix for catalog names created by one run."""
     return uuid.uuid4().hex[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the file system that holds ``path`` has such a file or folder."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)

@@ -52,3 +52,10 @@ def register_location(spark: SparkSession, name: str, path: str, fmt: str = "par
     Registering again changes nothing; ``REFRESH`` makes new files visible."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {name}")
+
+
+def move_table(spark: SparkSession, name: str, path: str) -> None:
+    """Point the table ``name`` at new contents, already written to ``path``.  Its
+    old files stay for readers that still use them."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.sql(f"REFRESH TABLE {name}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowline.session import path_exists
 from stowline.sinks.delimited import write_delimited
 from stowline.sources.delimited import read_delimited
 
@@ -23,11 +24,7 @@ class TextTable:
 
     def create(self) -> None:
         """Create the table's folder with no rows, unless it exists, and name it."""
-        try:
-            self.spark.read.text(self.path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
+        if not path_exists(self.spark, self.path):
             self.spark.createDataFrame([], "value string").write.text(self.path)
         self._name()
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.operators import cdc
 from stowline.streaming.versioned import VersionedTable
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
@@ -80,7 +79,15 @@ def append_to_files(
 def append_to_table(
     stream: DataFrame, table: str, path: str, checkpoint: str, trigger: dict = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Append every micro-batch to a catalog table, created at ``path`` if absent."""
+    """Append every micro-batch to a catalog table, created at ``path`` if absent.
+
+    A table that was moved since is refused: the stream's commit log stays with its
+    old files, and readers of the new ones would see later batches only."""
+    spark = stream.sparkSession
+    if spark.catalog.tableExists(table):
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+        if described and described.data_type.split(":", 1)[-1].rstrip("/") != path.split(":", 1)[-1].rstrip("/"):
+            raise ValueError(f"{table} is stored at {described.data_type}, not at {path}")
     return (
         stream.writeStream.outputMode("append")
         .option("checkpointLocation", _require_checkpoint(checkpoint))
@@ -183,12 +190,3 @@ def add_counts(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataF
         return both.groupBy(*keys).agg(F.sum("k").alias("k"))
 
     return merge
-
-
-def mirror_merge(old: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge rule of the change mirror: the batch's change rows (columns from
-    its own event schemas) over the old mirror, latest change per key."""
-    layout = cdc.derive_layout(batch)
-    rows = cdc.change_rows(batch, layout).select(*cdc.mirror_columns(layout))
-    both = rows if old is None else old.unionByName(rows, allowMissingColumns=True)
-    return cdc.latest_per_key(both, list(layout.key))

@@ -1,22 +1,22 @@
-"""A table rewritten micro-batch by micro-batch, with atomic versions.
+"""A table written version by version, with atomic commits.
 
-Batch ``n`` reads the latest version committed before ``n``, merges its
-rows, writes version ``n`` into a folder of its own and only then records the
-commit, which names the folder.  Every attempt takes a new folder, and a version
+Version ``n`` is written into a folder of its own; only then is its commit
+recorded, which names the folder.  Every attempt takes a new folder, and a version
 that is committed is never written again.  So retries and replays change
 nothing, and readers, who follow the commit records, keep what they opened.
 
-Every version is a full rewrite: right for tables that fit a batch job's
-budget.  Large mirrors belong in a table format with ``MERGE INTO``."""
+A version can be the whole table, rewritten from the one before, or what a run
+adds to it; ``read`` gives one version, ``read_all`` all of them together."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowline.session import path_exists
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -25,13 +25,10 @@ class VersionedTable:
 
     def _commits(self) -> dict[int, str]:
         """The folder of each committed version."""
-        try:
-            commits = self.spark.read.schema("folder string, version int").json(f"{self.root}/commits")
-            return {r["version"]: r["folder"] for r in commits.collect()}
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return {}
-            raise
+        if not path_exists(self.spark, f"{self.root}/commits"):
+            return {}
+        commits = self.spark.read.schema("folder string, version int").json(f"{self.root}/commits")
+        return {r["version"]: r["folder"] for r in commits.collect()}
 
     def latest_before(self, version: int) -> int | None:
         return max((v for v in self._commits() if v < version), default=None)
@@ -46,6 +43,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.root}/{commits[version]}")
 
+    def read_all(self) -> DataFrame | None:
+        """The rows of every version; columns that a version lacks are null."""
+        folders = [f"{self.root}/{folder}" for folder in self._commits().values()]
+        return self.spark.read.option("mergeSchema", True).parquet(*folders) if folders else None
+
     def commit(self, df: DataFrame, version: int) -> None:
         if version in self._commits():
             return

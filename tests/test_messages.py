@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from stowline.operators import messages as ops
-from stowline.plans import cdc, messages
+from stowline.plans import capture, cdc, messages
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -68,5 +68,5 @@ def test_stream_groups_and_counts_equal_batch(spark, base):
 
 def test_stream_mirror_equals_batch_mirror(spark, base):
     batch = Counter(tuple(r) for r in cdc.cdc_mirror(spark, base).collect())
-    streamed = Counter(tuple(r) for r in messages.cdc_stream_upsert(spark, base).collect())
+    streamed = Counter(tuple(r) for r in capture.cdc_stream_upsert(spark, base).collect())
     assert streamed == batch

@@ -10,6 +10,7 @@ import pytest
 
 from stowline.operators import cdc
 from stowline.plans import lines
+from stowline.plans.capture import cdc_stream_upsert
 from stowline.plans.cdc import cdc_change_log, cdc_live_rows, cdc_mirror, cdc_routed_tables, write_mirrors
 from stowline.session import work_folder
 from stowline.streaming import jobs
@@ -94,10 +95,11 @@ def test_a_type_change_within_a_table_is_refused(spark):
 
 
 def test_stream_whose_first_batch_has_only_tombstones(spark):
-    tombstone = spark.createDataFrame([("{}", None, "t", 0, 1)], EVENT)
-    empty = jobs.mirror_merge(None, tombstone)
-    later = jobs.mirror_merge(empty, spark.createDataFrame([event(2, {"id": 5, "title": "x", "done": None})], EVENT))
-    assert [(r.id, r.title) for r in later.collect()] == [(5, "x")]
+    folder, root = work_folder(spark, "unusual"), work_folder(spark, "mirror")
+    for batch in ([("{}", None, "t", 0, 1)], [event(2, {"id": 5, "title": "x", "done": None})]):
+        spark.createDataFrame(batch, EVENT).coalesce(1).write.mode("append").parquet(f"{folder}/todo_changes.parquet")
+        mirror = cdc_stream_upsert(spark, folder, root=root)
+        assert [(r.id, r.title) for r in mirror.collect()] == ([(5, "x")] if batch[0][1] else [])
 
 
 def test_readers_keep_their_version_when_a_batch_is_retried(spark):
