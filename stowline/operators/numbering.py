@@ -38,3 +38,16 @@ def number_rows(df: DataFrame, order: list[Column | str], first: int, name: str
     return numbered.withColumn(
         name, (F.lit(first) + F.col("_start") + F.col("_pos") - F.col("_base")).cast("bigint")
     ).drop("_part", "_pos", "_base", "_start")
+
+
+def running_sum(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """``df`` with ``name``, the sum of ``value`` over all rows up to this one in
+    the order of the unique column ``order``; summed per range of it, then carried on."""
+    checkpoint_root(df.sparkSession)
+    dealt = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    parts = dealt.groupBy("_part").agg(F.sum(value).alias("_sum"))  # one row per partition
+    before = F.sum("_sum").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    carried = parts.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    so_far = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = dealt.join(F.broadcast(carried), "_part").withColumn(name, F.col("_before") + F.sum(value).over(so_far))
+    return summed.drop("_part", "_before")

@@ -13,6 +13,8 @@ from stowline.schemas import OPERATIONAL_COLUMNS
 from stowline.session import work_folder
 from stowline.sinks.topics import publish
 from stowline.sources.tables import read_table
+from stowline.streaming import jobs
+from stowline.streaming.record_store import RecordStore, serve
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,3 +152,14 @@ def request_log_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     alive = rows.unionByName(created.select(*OPERATIONAL_COLUMNS)).join(deaths, "id", "left_anti")
     return req.apply_patches(alive, patch_rows).select(*OPERATIONAL_COLUMNS)
+
+
+def answer_request_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The record store run from the stream of requests: records are created,
+    updated and deleted, created ones published, and every request answered.  A
+    run with the same ``root`` goes on with the requests that came since."""
+    root = root or work_folder(spark, "answer_request_stream")
+    store = RecordStore(spark, root, _rows(spark, base_dir))
+    requests = jobs.stored_table_stream(spark, base_dir, "todo_requests", 1)
+    serve(store, requests, f"{root}/checkpoint", jobs.AVAILABLE_NOW).awaitTermination()
+    return store.answers()
