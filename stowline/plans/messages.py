@@ -12,10 +12,11 @@ from stowline.operators.records import keyed_events
 from stowline.plans.cdc import _mirror, _rows_and_layout
 from stowline.plans.requests import store_and_publish
 from stowline.session import path_exists, run_suffix, work_folder
-from stowline.sinks.files import move_table, register_location
+from stowline.sinks.files import register_location
 from stowline.sinks.topics import publish
 from stowline.sources.tables import read_table
 from stowline.streaming import jobs
+from stowline.streaming.lake_table import TARGET_BYTES, StreamedTable
 from stowline.streaming.versioned import VersionedTable
 
 TOPIC = "todo_messages"
@@ -94,6 +95,22 @@ def stream_topic_multi_file(
     return spark.table(raw)
 
 
+def compact_message_tables(
+    spark: SparkSession, base_dir: str, names: tuple[str, str] | None = None, target_bytes: int = TARGET_BYTES
+) -> DataFrame:
+    """The topic streamed into the raw and the parsed table, whose small files are
+    merged halfway and at the end; returns the parsed one.  The second half of the
+    stream goes on in the merged tables from the same checkpoints."""
+    root = work_folder(spark, "compact_message_tables")
+    names = names or (f"spark_messages_{run_suffix()}", f"spark_todos_{run_suffix()}")
+    for part in ("todo_topic_[12]", "todo_topic_[34]"):
+        source = _stream(spark, base_dir, part, max_files=1)
+        stream_to_tables(source, root, *names)
+        for name in names:
+            StreamedTable(spark, name).compact(target_bytes)
+    return spark.table(names[1])
+
+
 def requests_to_lake_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Create requests carried the whole way: records stored, events published
     and streamed into the raw and the parsed table; returns the parsed one."""
@@ -146,11 +163,8 @@ def purge_deleted_records(
         raw_table, parsed_table = stream_to_tables(_stream(spark, base_dir), root, raw_table, parsed_table)
     deleted = _mirror(spark, base_dir).filter(F.col("__deleted")).select(F.col("id").alias("gone"))
     raw, parsed = messages.without_records(spark.table(raw_table), spark.table(parsed_table), deleted)
-    # Both are written before either name moves, as the second is told from the first's old contents.
-    for rows, name in ((raw, "raw"), (parsed, "parsed")):
-        rows.write.parquet(f"{root}/purged/{name}")
-    for table, name in ((raw_table, "raw"), (parsed_table, "parsed")):
-        move_table(spark, table, f"{root}/purged/{name}")
+    StreamedTable(spark, parsed_table).replace(parsed)  # first, as it is told from the raw one's old contents
+    StreamedTable(spark, raw_table).replace(raw)
     return spark.table(raw_table)
 
 
@@ -265,13 +279,13 @@ def register_lake_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     at a location, registered by location (schema read from the data) as
     spark_messages, spark_todos and debezium_todos, then counted by name."""
     root = work_folder(spark, "register_lake_tables")
-    stream_to_tables(_stream(spark, base_dir), f"{root}/streams")
+    raw, parsed = stream_to_tables(_stream(spark, base_dir), f"{root}/streams")
     _mirror(spark, base_dir).write.parquet(f"{root}/mirror")
     namespace = f"lake_{run_suffix()}"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     locations = {
-        "spark_messages": f"{root}/streams/raw",
-        "spark_todos": f"{root}/streams/parsed",
+        "spark_messages": StreamedTable(spark, raw).location(),
+        "spark_todos": StreamedTable(spark, parsed).location(),
         "debezium_todos": f"{root}/mirror",
     }
     for name, location in locations.items():

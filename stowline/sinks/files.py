@@ -19,7 +19,7 @@ def append_json_lines(records: DataFrame, path: str) -> None:
     ).write.mode("append").text(path)
 
 
-def _ddl(schema: T.StructType) -> str:
+def ddl(schema: T.StructType) -> str:
     return ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in schema.fields
     )
@@ -31,7 +31,7 @@ def create_table_if_absent(
     """Create an unpartitioned table at ``path`` unless it exists.  Required
     columns are declared NOT NULL; writers must still check them, as Parquet
     tables accept the declaration without enforcing it."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING {fmt} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl(schema)}) USING {fmt} LOCATION '{path}'")
 
 
 def recreate_table(spark: SparkSession, name: str, schema: T.StructType, path: str, fmt: str = "parquet") -> None:
@@ -48,9 +48,12 @@ def recreate_table(spark: SparkSession, name: str, schema: T.StructType, path: s
 
 
 def register_location(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Name existing lake data by location, its schema read from the data.
-    Registering again changes nothing; ``REFRESH`` makes new files visible."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} LOCATION '{path}'")
+    """Name existing lake data by location, files in inner folders included, its
+    schema read from the data.  Registering again changes nothing; ``REFRESH``
+    makes new files visible."""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} USING {fmt} OPTIONS (recursiveFileLookup 'true') LOCATION '{path}'"
+    )
     spark.sql(f"REFRESH TABLE {name}")
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stowline.streaming.lake_table import StreamedTable
 from stowline.streaming.versioned import VersionedTable
 
 EVERY_MINUTE = {"processingTime": "1 minute"}
@@ -79,22 +80,10 @@ def append_to_files(
 def append_to_table(
     stream: DataFrame, table: str, path: str, checkpoint: str, trigger: dict = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Append every micro-batch to a catalog table, created at ``path`` if absent.
-
-    A table that was moved since is refused: the stream's commit log stays with its
-    old files, and readers of the new ones would see later batches only."""
-    spark = stream.sparkSession
-    if spark.catalog.tableExists(table):
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-        if described and described.data_type.split(":", 1)[-1].rstrip("/") != path.split(":", 1)[-1].rstrip("/"):
-            raise ValueError(f"{table} is stored at {described.data_type}, not at {path}")
-    return (
-        stream.writeStream.outputMode("append")
-        .option("checkpointLocation", _require_checkpoint(checkpoint))
-        .option("path", path)
-        .trigger(**trigger)
-        .toTable(table)
-    )
+    """Append every micro-batch once to a catalog table, created under ``path`` if absent."""
+    target = StreamedTable(stream.sparkSession, table, path, stream.schema)
+    writer = stream.writeStream.foreachBatch(target.append).option("checkpointLocation", _require_checkpoint(checkpoint))
+    return writer.trigger(**trigger).start()
 
 
 def relay_to_topic(

@@ -18,6 +18,7 @@ from stowline.plans import capture, cdc, messages
 from stowline.session import work_folder
 from stowline.streaming import jobs
 from stowline.streaming.capture import CapturedTable, read_upserts, upsert_changes
+from stowline.streaming.lake_table import StreamedTable
 from stowline.streaming.versioned import VersionedTable
 
 ROW = ("title", "description", "done", "due", "start", "priority")
@@ -171,7 +172,8 @@ def test_missing_records_are_published_once(spark, folder):
 def test_purged_tables_keep_their_names(spark, sf_mid):
     names = ("purged_raw", "purged_parsed")
     source = jobs.stored_table_stream(spark, sf_mid, "todo_messages")
-    messages.stream_to_tables(source, work_folder(spark, "tables"), *names)
+    root = work_folder(spark, "tables")
+    messages.stream_to_tables(source, root, *names)
     gone = {r.id for r in cdc.cdc_deleted_rows(spark, sf_mid).collect()}
     topic = with_value_id(spark.read.parquet(f"{sf_mid}/todo_messages.parquet"))
     named = F.col("value_id").isin(*gone) | key_text(F.col("key")).isin(*map(str, gone))
@@ -181,7 +183,23 @@ def test_purged_tables_keep_their_names(spark, sf_mid):
     for _ in range(2):  # a second run removes nothing
         assert messages.purge_deleted_records(spark, sf_mid, *names).count() == want.total()
         assert Counter(map(tuple, spark.table(names[1]).collect())) == want
-    with pytest.raises(ValueError, match="stored at"):  # a stream can't go on in a table that has moved
-        messages.stream_to_tables(source, work_folder(spark, "tables"), *names)
+    messages.stream_to_tables(source, root, *names)  # the streams find nothing new
+    assert [spark.table(name).count() for name in names] == [want.total()] * 2
+    for name in names:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def test_compacted_tables(spark, folder):
+    names = ("compacted_raw", "compacted_parsed")
+    parsed = messages.compact_message_tables(spark, folder, names)
+    topic = spark.read.parquet(os.path.join(folder, "todo_topic_*.parquet"))
+    assert Counter(map(tuple, parsed.collect())) == Counter(map(tuple, parsed_messages(topic).collect()))
+    assert spark.table(names[0]).count() == topic.count()
+    table = StreamedTable(spark, names[1])
+    assert len(spark.table(names[1]).inputFiles()) == 1 and table.last_batch() == 3
+    table.append(parsed, 3)  # a batch that the merged files hold
+    table.compact(target_bytes=1000)
+    assert len(spark.table(names[1]).inputFiles()) > 1
+    assert spark.table(names[1]).count() == topic.count()
     for name in names:
         spark.sql(f"DROP TABLE {name}")
