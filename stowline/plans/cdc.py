@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stowline.operators import cdc
 from stowline.operators.numbering import number_rows
+from stowline.operators.reconcile import rows_to_compare
 from stowline.operators.records import ids_by_date, to_text_table
 from stowline.schemas import TEXT_TABLE
 from stowline.session import run_suffix, work_folder
@@ -257,10 +258,12 @@ def fill_text_table(spark: SparkSession, base_dir: str, new_id: int = 0, name: s
 def reconcile_mirror_with_operational(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every id where the mirror's live rows and the operational table
     differ: only in the mirror, only in the table, or in both with unequal
-    columns (listed; nulls equal nulls)."""
-    live = cdc_live_rows(spark, base_dir).select("id", *[F.col(c).alias(f"m_{c}") for c in COMPARED_COLUMNS])
-    table = read_table(spark, base_dir, "todo_rows").select(
-        "id", *[F.col(c).alias(f"t_{c}") for c in COMPARED_COLUMNS]
+    columns (listed; nulls equal nulls).  Ranges of ids with equal checksums on
+    both sides are left out before any row is joined."""
+    sides = (cdc_live_rows(spark, base_dir), read_table(spark, base_dir, "todo_rows"))
+    sides = rows_to_compare(*(side.select("id", *COMPARED_COLUMNS) for side in sides), "id", list(COMPARED_COLUMNS))
+    live, table = (
+        side.select("id", *[F.col(c).alias(f"{mark}_{c}") for c in COMPARED_COLUMNS]) for side, mark in zip(sides, "mt")
     )
     joined = live.withColumn("_m", F.lit(True)).join(table.withColumn("_t", F.lit(True)), "id", "full_outer")
     empty = F.array().cast("array<string>")

@@ -1,6 +1,9 @@
 """The tab-separated text table: a folder of delimited lines (see
-:mod:`stowline.sinks.delimited`) with a fixed schema, which SQL can query by
-name for as long as the session lasts."""
+:mod:`stowline.sinks.delimited`) with a fixed schema, which SQL can query by name.
+
+Spark's own delimited format can't tell null, empty text and ``\\N`` apart, so the
+name is a view in the catalog that splits and unescapes the lines.  It lists the
+files anew for every query, in any session."""
 
 from __future__ import annotations
 
@@ -13,6 +16,15 @@ from stowline.sinks.delimited import write_delimited
 from stowline.sources.delimited import read_delimited
 
 
+def _field_sql(at: int, field: T.StructField) -> str:
+    """SQL for one field of a line ``f``: the null marker is null, escapes are undone."""
+    unescaped = "p"
+    for escape in "tnr":
+        unescaped = f"replace({unescaped}, r'\\{escape}', '\\{escape}')"
+    text = f"array_join(transform(split(f[{at}], r'\\\\\\\\', -1), p -> {unescaped}), r'\\')"
+    return f"try_cast(if(f[{at}] = r'\\N', null, {text}) AS {field.dataType.simpleString()})"
+
+
 class TextTable:
     """Create, append to, read and clear a tab-separated text table."""
 
@@ -26,11 +38,11 @@ class TextTable:
         """Create the table's folder with no rows, unless it exists, and name it."""
         if not path_exists(self.spark, self.path):
             self.spark.createDataFrame([], "value string").write.text(self.path)
-        self._name()
-
-    def _name(self) -> None:
-        """Let SQL see the files that are there now."""
-        self.read().createOrReplaceTempView(self.name)
+        fields = ", ".join(f"{_field_sql(i, f)} AS `{f.name}`" for i, f in enumerate(self.schema.fields))
+        lines = f"SELECT split(value, '\\t', -1) AS f FROM text.`{self.path}`"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} AS SELECT {fields} FROM ({lines}) WHERE size(f) = {len(self.schema)}"
+        )
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows by column list: columns the rows lack are null."""
@@ -39,7 +51,6 @@ class TextTable:
             for f in self.schema.fields
         ]
         write_delimited(rows.select(*[c.alias(f.name) for c, f in zip(cols, self.schema.fields)]), self.path)
-        self._name()
 
     def insert_values(self, columns: list[str], values: list[tuple]) -> None:
         """Insert literal rows by column list, as ``INSERT INTO t (...) VALUES
@@ -51,7 +62,6 @@ class TextTable:
     def clear(self) -> None:
         """Delete every row, keeping the table, its location and its schema."""
         self.spark.createDataFrame([], "value string").write.mode("overwrite").text(self.path)
-        self._name()
 
     def read(self) -> DataFrame:
         return read_delimited(self.spark, self.path, self.schema)
