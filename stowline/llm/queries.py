@@ -16,10 +16,11 @@ from stowline.llm.mixing import mix_sources
 from stowline.llm.packing import pack, tokenize_pieces
 from stowline.llm.quality import fit_quality, held_out, score_quality
 from stowline.llm.repeats import find_repeats
-from stowline.llm.sharding import assign_shards, plan_slots, slot_sizes, with_slots
+from stowline.llm.sharding import SlotMap, assign_shards, plan_slots, rebalance, slot_sizes, with_slots
 from stowline.llm.simhash import group_near_copies
 from stowline.llm.tables import read, staged
 from stowline.llm.top_k import top_products
+from stowline.session import work_folder
 
 SHARDS = 8
 MIX_WEIGHTS = [5, 2, 1]
@@ -32,10 +33,16 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
-def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Eight shards of nearly equal bytes, and every document's place in its shard."""
+def shard_documents(spark: SparkSession, folder: str, maps: str | None = None) -> DataFrame:
+    """Eight shards of nearly equal bytes, and every document's place in its shard.
+
+    The slot map is stored in the folder ``maps``.  A later run with that folder
+    edits the last version, so that only a few slots move when the table has grown."""
     slotted = staged(with_slots(read(spark, folder, "documents")), "shards")
-    slot_map = plan_slots(slot_sizes(slotted), SHARDS)
+    sizes, maps = slot_sizes(slotted), maps or work_folder(spark, "shard_maps")
+    old = SlotMap.latest(spark, maps)
+    slot_map = plan_slots(sizes, SHARDS) if old is None else rebalance(old, sizes, SHARDS)
+    slot_map.save(spark, maps)
     return assign_shards(slotted, slot_map).select(
         "doc_id",
         "size",

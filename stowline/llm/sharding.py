@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowline.operators.numbering import number_rows
+from stowline.session import path_exists
 
 SLOTS = 4096
 
@@ -38,6 +39,13 @@ class SlotMap:
         rows = spark.read.parquet(f"{folder}/version={version}").orderBy("slot").collect()
         return SlotMap(version, tuple(r.shard for r in rows))
 
+    @staticmethod
+    def latest(spark: SparkSession, folder: str) -> SlotMap | None:
+        """The last version in ``folder``, None if there is none."""
+        if not path_exists(spark, folder):
+            return None
+        return SlotMap.load(spark, folder, spark.read.parquet(folder).agg(F.max("version")).first()[0])
+
 
 def plan_slots(slot_bytes: np.ndarray, shards: int) -> SlotMap:
     """A first map: slots by falling size, each to the shard that is lightest so far."""
