@@ -80,21 +80,21 @@ def count_terms(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """Counts of the kept terms by (lang, source, term), and all groups with
     ``total`` (occurrences of kept terms), ``lang_total`` and ``terms`` (kept in
     the language)."""
-    counted = staged(
+    of_term = Window.partitionBy("lang", "term")
+    kept = staged(
         docs.select("lang", "source", F.col("text").cast("binary"))
         .mapInArrow(_tally, "lang string, source string, term string, n bigint, docs bigint")
+        .repartition("lang", "term")  # serves both the sums per source and those of the language
         .groupBy("lang", "source", "term")
-        .agg(F.sum("n").alias("count"), F.sum("docs").alias("docs")),
-        "divergence/counts",
+        .agg(F.sum("n").alias("count"), F.sum("docs").alias("docs"))
+        .select("*", F.sum("count").over(of_term).alias("lang_count"), F.sum("docs").over(of_term).alias("lang_docs"))
+        .where(F.col("lang_docs") >= min_docs)
+        .drop("docs", "lang_docs"),
+        "divergence/kept",
     )
-    kept = (
-        counted.groupBy("lang", "term")
-        .agg(F.sum("count").alias("lang_count"), F.sum("docs").alias("docs"))
-        .where(F.col("docs") >= min_docs)
-        .drop("docs")
-    )
-    numbered = staged(number_rows(kept, ["lang", F.desc("lang_count"), "term"], 0, "term_id"), "divergence/terms")
-    counts = staged(counted.drop("docs").join(numbered, ["lang", "term"]), "divergence/kept")
+    terms = kept.select("lang", "term", "lang_count").distinct()
+    numbered = staged(number_rows(terms, ["lang", F.desc("lang_count"), "term"], 0, "term_id"), "divergence/terms")
+    counts = staged(kept.join(numbered.drop("lang_count").hint("shuffle_hash"), ["lang", "term"]), "divergence/counts")
     langs = numbered.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
