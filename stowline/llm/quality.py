@@ -19,7 +19,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowline.llm.tables import columns_as
@@ -109,6 +109,7 @@ def fit_quality(
     labels: DataFrame,
     max_documents: int = 4000,
     max_chars: int = 100_000,
+    max_total_chars: int = 50_000_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
@@ -116,7 +117,8 @@ def fit_quality(
     """Learn from labelled documents that are not held out.
 
     At most ``max_documents`` of them reach the driver, those first by a hash
-    of the id, and none longer than ``max_chars``; the model is fitted there.
+    of the id, none longer than ``max_chars`` and together no longer than
+    ``max_total_chars``; the model is fitted there.
     Rows without a label are left out.  Without any labels the model gives
     every text 0.5."""
     known = columns_as(labels, labelled=id_col, label=label_col).where(F.col("label").isin(0, 1))
@@ -128,10 +130,13 @@ def fit_quality(
         .limit(max_documents)
     )
     texts = columns_as(docs, doc_id=id_col, text=text_col).where(F.char_length("text") <= max_chars)
+    so_far = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     sample = (
         texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
         .groupBy("doc_id")  # an id that repeats counts once
         .agg(F.min("text").alias("text"), F.max("label").alias("label"))
+        .withColumn("chars", F.sum(F.char_length("text")).over(so_far))  # max_documents rows at most
+        .where(F.col("chars") <= max_total_chars)
         .orderBy("doc_id")
         .collect()
     )
