@@ -9,16 +9,20 @@ three tenths of its words once more.  Which documents those are follows a
 seeded hash of the id, so reruns agree; the document at the edge is taken in
 part, so each target is met to the word.
 
-Words are summed per source and hash slice before anything is ordered.  Running
-totals over slices and then inside one slice replace a sort of the whole
-source, so a source that holds most of the corpus still spreads over
-``SLICES`` tasks."""
+Words are summed per source and hash slice first.  Running totals over the slices
+show in which one a source's target ends.  Only that slice's documents are put in
+order; all others are taken or left as they are read, without a shuffle unless
+there are too many sources to broadcast.  The sources themselves may be many, such
+as web domains: they are numbered and summed up in parallel."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stowline.llm.tables import staged
+from stowline.operators.numbering import number_rows
+
 SLICES = 4096
 
 
@@ -27,27 +31,22 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("bigint")
 
 
-def water_fill(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
-    """``sources`` (one row each, with ``source_size`` and ``weight``) with
-    ``target``, the words that the mix takes from the source.
-
-    A source is full once the water level, in words per unit of weight, reaches
-    ``fills_at``.  With the sources in that order, ``level`` is the budget left
-    by those before, over the weight of the rest.  It rises while sources fill
-    up and falls after, so its maximum is the final level."""
-    everyone = Window.partitionBy(F.lit(0))
-    before = everyone.orderBy("fills_at").rowsBetween(Window.unboundedPreceding, -1)
-    full = F.col("source_size") * F.lit(float(max_epochs))
-    used = F.coalesce(F.sum("full").over(before), F.lit(0.0))
-    weight_left = F.sum("weight").over(everyone) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
-    budget = F.sum("source_size").over(everyone) * F.lit(float(total_share))
-    return (
-        sources.withColumn("full", full)
-        .withColumn("fills_at", F.col("full") / F.col("weight"))
-        .withColumn("level", (budget - used) / weight_left)
-        .withColumn("target", F.least("full", F.max("level").over(everyone) * F.col("weight")))
-        .drop("full", "fills_at", "level")
-    )
+def water_level(sources: DataFrame, total_share: float, max_epochs: float) -> float:
+    """How many words the mix takes per unit of weight, from ``sources`` (one
+    row each, with ``source_size`` and ``weight``).
+
+    Sources that the level would fill are clamped, and the others share the rest
+    of the budget, which raises the level until it fills no more of them."""
+    level = 0.0
+    while True:
+        full = F.col("source_size") * F.lit(float(max_epochs)) <= F.lit(level) * F.col("weight")
+        words, clamped, weight = sources.agg(
+            F.sum("source_size"), F.sum(F.when(full, F.col("source_size"))), F.sum(F.when(~full, F.col("weight")))
+        ).first()
+        higher = (words * total_share - (clamped or 0) * max_epochs) / weight if weight else level
+        if higher <= level:
+            return level
+        level = higher
 
 
 def mix_sources(
@@ -70,36 +69,51 @@ def mix_sources(
     words.  Null and blank texts have size 0 and are never taken; repeated rows
     count as documents of their own; an empty table gives no rows."""
     order = F.xxhash64(F.lit(seed), docs[id_col])
-    sized = docs.select(
+    keyed = docs.select(
         docs[id_col].alias("doc_id"),
         docs[source_col].alias("source"),
-        count_words(docs[text_col]).alias("size"),
+        docs[text_col].alias("text"),
         order.alias("order"),
         F.pmod(order, F.lit(SLICES)).alias("slice"),
         *([carry.alias("carried")] if carry is not None else []),
     )
-    slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    turn = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (turn % len(weights) + 1).cast("int"))
-    sources = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")).withColumn("weight", weight)
-    targets = water_fill(sources, total_share, max_epochs).withColumnRenamed("source", "of")
+    slices = staged(keyed.groupBy("source", "slice").agg(F.sum(count_words(F.col("text"))).alias("slice_size")), "mixing")
+    sizes = slices.groupBy("source").agg(F.sum("slice_size").alias("source_size"))
+    weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.col("turn") % len(weights) + 1).cast("int"))
+    sources = number_rows(sizes, [F.col("source").asc_nulls_last()], 0, "turn").withColumn("weight", weight)
+    level = water_level(sources, total_share, max_epochs)
+
+    target = F.least(F.col("source_size") * F.lit(float(max_epochs)), F.lit(level) * F.col("weight"))
+    words = F.round("target").cast("bigint")
+    whole = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
+    targets = (
+        sources.select(F.col("source").alias("of"), "source_size", target.alias("target"))
+        .withColumn("whole", whole)
+        .withColumn("rest", words - F.col("whole") * F.col("source_size"))
+    )
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    places = (
-        slices.withColumn("before", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
+    places = staged(
+        slices.withColumn("start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
         .join(targets, F.col("source").eqNullSafe(F.col("of")))
-        .select(F.col("source").alias("of"), F.col("slice").alias("at"), "before", "source_size", "target")
+        .withColumn("at_edge", F.col("rest").between(F.col("start") + 1, F.col("start") + F.col("slice_size") - 1))
+        .withColumnRenamed("slice", "at")
+        .drop("source", "slice_size"),
+        "mixing",
+    )
+    placed = (
+        keyed.join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
+        .withColumn("size", count_words(F.col("text")))
+        .drop("text", "of", "at")
     )
     inside = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size")
-    start = F.col("before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    words = F.round("target").cast("bigint")
-    whole = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
-    rest = words - F.col("whole") * F.col("source_size") - F.col("start")
+    before = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    edge = placed.where("at_edge").withColumn("start", F.col("start") + before)
+    once_more = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("start")))
     return (
-        sized.join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
-        .withColumn("start", start)
-        .withColumn("whole", whole)
-        .withColumn("taken", F.col("whole") * F.col("size") + F.greatest(F.lit(0), F.least("size", rest)))
-        .drop("order", "slice", "of", "at", "before", "start", "whole")
+        placed.where("not at_edge")
+        .unionByName(edge)
+        .withColumn("taken", F.col("whole") * F.col("size") + once_more)
+        .drop("order", "slice", "start", "whole", "rest", "at_edge")
     )
 
 

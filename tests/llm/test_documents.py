@@ -276,6 +276,24 @@ def test_mixing(docs, rows, empty):
     assert mix_sources(empty, [1], 1.5).count() == 0
 
 
+def test_mixing_many_sources(spark):
+    """Hundreds of sources, some filled only once others are, and one with most of the words."""
+    rng = random.Random(8)
+    rows = [(i, "w " * int(rng.paretovariate(0.7)), f"site{rng.randint(1, 300)}", None) for i in range(2000)]
+    rows += [(i, "w " * 40, "hot", None) for i in range(2000, 4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, start string")
+    sizes: dict = defaultdict(int)
+    for _, text, source, _ in rows:
+        sizes[source] += len(text) // 2
+    weights = dict(zip(sorted(sizes), [5, 2, 1] * 101))
+    want = plain_targets(sizes, weights, 1.5 * sum(sizes.values()), 2.0)
+    taken: dict = defaultdict(int)
+    for r in mix_sources(docs, [5, 2, 1], 1.5).collect():
+        assert r.target == pytest.approx(want[r.source])
+        taken[r.source] += r.taken
+    assert all(abs(taken[s] - want[s]) <= 1 for s in want)
+
+
 def test_quality(spark):
     """Held-out accuracy on made-up good texts and shouting or stuttering ones."""
     rng = random.Random(1)
