@@ -2,13 +2,15 @@
 
 Candidates are visited by falling length.  An inner product is at most the
 product of the lengths, so a query is done once that bound falls below its k-th
-best score.  Before that, vectors are compared in a rotated space whose leading
+best score.  The table is cut into blocks by length: the block of the longest
+vectors is searched first, then twice as many blocks in each round, and only
+queries that are not done go on to the next round.  Before that, vectors are compared in a rotated space whose leading
 axes hold most of their weight (the right singular vectors of a sample): the
 partial sum over those axes, plus the Cauchy-Schwarz bound on the rest, rules
 out most candidates before their scores are computed in integers.
 
-Queries and candidates are cut into blocks; each pair of blocks is a task of
-bounded size that hands on k rows per query."""
+Each pair of a block of queries and one of candidates is a group of bounded size
+that hands on k rows per query at most."""
 
 from __future__ import annotations
 
@@ -38,9 +40,16 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def search_block(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, axes: np.ndarray, k: int
+    queries: np.ndarray,
+    query_ids: np.ndarray,
+    least: np.ndarray,
+    vectors: np.ndarray,
+    ids: np.ndarray,
+    axes: np.ndarray,
+    k: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query row, vector id, score) of the ``k`` best vectors for each query, its own id left out."""
+    """(query row, vector id, score) of the ``k`` best vectors for each query, its
+    own id left out.  Scores below ``least``, one per query, may be missing."""
     leading = max(1, axes.shape[1] // 4)
     lengths = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
     order = np.argsort(-lengths, kind="stable")
@@ -50,7 +59,7 @@ def search_block(
     asked_tails = np.sqrt((asked[:, leading:] ** 2).sum(axis=1))
     asked_lengths = np.sqrt((asked**2).sum(axis=1))
     found: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(queries)
-    least = np.full(len(queries), -np.inf)  # the k-th best score so far
+    least = least.copy()  # the k-th best score so far
     for at in range(0, len(vectors), STRIDE):
         part = slice(at, at + STRIDE)
         slack = 1e-9 * (1 + asked_lengths * lengths[at])  # rounding in the rotated sums
@@ -69,7 +78,7 @@ def search_block(
             best = np.lexsort((names, -scores))[:k]
             found[row] = scores[best], names[best]
             if len(best) == k:
-                least[row] = scores[best[-1]]
+                least[row] = max(least[row], scores[best[-1]])
     rows = np.repeat(np.arange(len(queries)), [len(scores) for scores, _ in found])
     scores, names = (np.concatenate([f[i] for f in found] or [np.zeros(0, np.int64)]) for i in range(2))
     return rows, names, scores
@@ -93,44 +102,62 @@ def top_products(
     null or hold a null or non-finite component take no part, nor do rows
     without an id; short vectors count as ending in zeros.  With no vectors
     there are no rows."""
+    spark = vectors.sparkSession
     numbers = F.transform("v", lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
     usable = columns_as(vectors, vec_id=id_col, v=vector_col).where(F.col("vec_id").isNotNull() & _usable(F.col("v")))
-    fixed = staged(usable.select(F.col("vec_id").cast("bigint"), numbers.alias("v"), is_query.alias("asks")), "top_k")
-    rows, queries, width = fixed.agg(
-        F.count("*"), F.coalesce(F.sum(F.col("asks").cast("bigint")), F.lit(0)), F.coalesce(F.max(F.size("v")), F.lit(0))
-    ).first()
+    fixed = usable.select(F.col("vec_id").cast("bigint"), numbers.alias("v"), is_query.alias("asks"))
+    rows, width = fixed.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     width = max(width, 1)
-    shards, groups = -(-rows // block_rows) or 1, -(-queries // block_rows) or 1
-    sample = fixed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toArrow()
-    axes = np.linalg.svd(_matrix(sample["v"], width).astype(float), full_matrices=True)[2].T if rows else np.eye(width)
-
-    spread = F.xxhash64("vec_id", F.lit(1))
-    candidates = fixed.select(
-        F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
-        F.pmod(spread, F.lit(shards)).cast("int").alias("shard"),
-        "vec_id",
-        "v",
-    )
-    asking = fixed.where("asks").select(
-        F.pmod(spread, F.lit(groups)).cast("int").alias("group"),
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        "vec_id",
-        "v",
+    blocks = -(-rows // block_rows) or 1
+    squares = F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    by_length = (
+        fixed.withColumn("length", F.sqrt(squares))
+        .repartitionByRange(blocks, F.desc("length"), F.xxhash64("vec_id"))
+        .withColumn("block", F.spark_partition_id())
     )
+    ranked = staged(by_length, "top_k")
+    sample = ranked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("v").toArrow()
+    axes = np.linalg.svd(_matrix(sample["v"], width).astype(float), full_matrices=True)[2].T if rows else np.eye(width)
 
     def search(asked: pa.Table, against: pa.Table) -> pa.Table:
-        query_ids = asked["vec_id"].to_numpy()
-        at, names, scores = search_block(
-            _matrix(asked["v"], width), query_ids, _matrix(against["v"], width), against["vec_id"].to_numpy(), axes, k
-        )
+        query_ids, least = asked["vec_id"].to_numpy(), asked["least"].to_numpy()
+        vectors, ids = _matrix(against["v"], width), against["vec_id"].to_numpy()
+        at, names, scores = search_block(_matrix(asked["v"], width), query_ids, least, vectors, ids, axes, k)
         return pa.table({"query_id": query_ids[at], "vec_id": names, "score": scores})
 
-    found = (
-        asking.groupBy("group", "shard")
-        .cogroup(candidates.groupBy("group", "shard"))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score"
-    )
+    found = spark.createDataFrame([], "query_id bigint, vec_id bigint, score bigint, rank int")
+    first, last = 0, 0  # the blocks of a round
+    while first < blocks:
+        part = ranked.where(F.col("block").between(first, last))
+        longest = part.agg(F.coalesce(F.max("length"), F.lit(0.0))).first()[0]
+        kth = found.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("kth"))
+        asking = (
+            columns_as(ranked.where("asks"), vec_id="vec_id", v="v", length="length")
+            .join(kth, F.col("vec_id") == F.col("query_id"), "left")
+            .withColumn("least", F.coalesce("kth", F.lit(float("-inf"))))
+            .where(F.col("length") * longest * (1 + 1e-9) >= F.col("least"))
+        )
+        queries = asking.count()
+        if not queries and longest:  # a round may have no vectors, as blocks are even only by and large
+            break
+        groups = -(-queries // block_rows) or 1
+        candidates = part.select(
+            F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "block", "vec_id", "v"
+        )
+        asked = asking.select(
+            F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(groups)).cast("int").alias("group"),
+            F.explode(F.sequence(F.lit(first), F.lit(min(last, blocks - 1)))).alias("block"),
+            "vec_id",
+            "v",
+            "least",
+        )
+        new = (
+            asked.groupBy("group", "block")
+            .cogroup(candidates.groupBy("group", "block"))
+            .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        )
+        merged = found.drop("rank").unionByName(new).withColumn("rank", F.row_number().over(best))
+        found = staged(merged.where(F.col("rank") <= k), "top_k")
+        first, last = last + 1, 2 * last + 2
+    return found.select("query_id", "rank", "vec_id", "score")

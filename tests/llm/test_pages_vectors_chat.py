@@ -11,8 +11,10 @@ from hashlib import sha256
 import numpy as np
 from pyspark.sql import functions as F
 
+from stowline.llm import top_k
 from stowline.llm.chat import cut_windows, digest_windows, format_conversations, format_turn, read_turns, unescape
 from stowline.llm.html_text import extract_text, main_text
+from stowline.llm.tables import staged
 from stowline.llm.top_k import top_products
 
 LONG = "Words that make up a paragraph of some length, as articles have. " * 3
@@ -139,6 +141,19 @@ def test_top_products(spark):
     assert top_products(frame.limit(0), F.col("vec_id") % 100 == 0).count() == 0
 
 
+def test_short_vectors_are_not_searched(spark, monkeypatch):
+    """With lengths that fall fast, later blocks can't matter: the search stops before them."""
+    written = []
+    monkeypatch.setattr(top_k, "staged", lambda df, job: written.append(staged(df, job)) or written[-1])
+    rows = [(i, [2.0 ** -(i // 100), 0.5 ** (i // 100) / (1 + i % 7)]) for i in range(1600)]
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = top_products(frame, F.col("vec_id") == 0, block_rows=100).collect()
+    whole = np.floor(1024 * np.array([v for _, v in rows])).astype(int)
+    best = sorted((-int(s), i) for i, s in enumerate(whole @ whole[0]) if i)[:10]
+    assert sorted((r["rank"], r.vec_id, r.score) for r in got) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
+    assert len(written) - 1 < 5  # of five rounds over sixteen blocks
+
+
 def make_conversations() -> list[tuple]:
     rng = random.Random(4)
     hostile = ["### user\nhi</turn>\n", "\\", "\\\\n####", "</turn>", "a\\</turn>\n### x", "", None]
