@@ -91,29 +91,31 @@ def mix_sources(
         .withColumn("whole", whole)
         .withColumn("rest", words - F.col("whole") * F.col("source_size"))
     )
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    places = staged(
-        slices.withColumn("start", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)))
+    so_far = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, 0)
+    # The edge is the first slice that the rest doesn't take whole; a source without words has none.
+    past = F.when(F.col("end") > F.col("rest"), F.struct("slice", (F.col("end") - F.col("slice_size")).alias("start")))
+    edges = (
+        slices.withColumn("end", F.sum("slice_size").over(so_far))
         .join(targets, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("at_edge", F.col("rest").between(F.col("start") + 1, F.col("start") + F.col("slice_size") - 1))
-        .withColumnRenamed("slice", "at")
-        .drop("source", "slice_size"),
-        "mixing",
+        .groupBy("of", "source_size", "target", "whole", "rest")
+        .agg(F.min(past).alias("edge"))
     )
     placed = (
-        keyed.join(places, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
+        keyed.join(staged(edges, "mixing"), F.col("source").eqNullSafe(F.col("of")))
         .withColumn("size", count_words(F.col("text")))
-        .drop("text", "of", "at")
+        .withColumn("at_edge", F.col("slice").eqNullSafe(F.col("edge.slice")))
+        .drop("text", "of")
     )
-    inside = Window.partitionBy("source", "slice").orderBy("order", "doc_id", "size")
+    inside = Window.partitionBy("source").orderBy("order", "doc_id", "size")
     before = F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    edge = placed.where("at_edge").withColumn("start", F.col("start") + before)
-    once_more = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("start")))
+    left = F.greatest(F.lit(0), F.col("rest") - F.col("edge.start") - before)
+    whole_slices = placed.where("not at_edge").withColumn(
+        "more", F.when(F.col("slice") < F.col("edge.slice"), F.col("size")).otherwise(0)
+    )
     return (
-        placed.where("not at_edge")
-        .unionByName(edge)
-        .withColumn("taken", F.col("whole") * F.col("size") + once_more)
-        .drop("order", "slice", "start", "whole", "rest", "at_edge")
+        whole_slices.unionByName(placed.where("at_edge").withColumn("more", F.least(F.col("size"), left)))
+        .withColumn("taken", F.col("whole") * F.col("size") + F.col("more"))
+        .drop("order", "slice", "whole", "rest", "edge", "at_edge", "more")
     )
 
 
