@@ -43,14 +43,21 @@ def topic_stream(
 
 
 def stored_table_stream(
-    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None, batches: int | None = None
 ) -> DataFrame:
     """A stored ``<base_dir>/<name>.parquet`` table (file or folder) read as a
-    stream."""
+    stream.
+
+    With ``batches``, it comes in at least so many micro-batches, if it has as many
+    files, and in less than twice as many.  A batch takes its share of the files:
+    each batch has a fixed cost, which a table of many small files would pay for
+    every file."""
     base = base_dir.rstrip("/")
-    schema = spark.read.parquet(f"{base}/{name}.parquet").schema
+    stored = spark.read.parquet(f"{base}/{name}.parquet")
+    if batches:
+        max_files_per_trigger = max(1, len(stored.inputFiles()) // batches)
     return topic_stream(
-        spark, f"{base}/{name}.parque[t]", schema, max_files_per_trigger=max_files_per_trigger, basePath=base
+        spark, f"{base}/{name}.parque[t]", stored.schema, max_files_per_trigger=max_files_per_trigger, basePath=base
     )
 
 

@@ -10,6 +10,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from stowline.plans import cdc, messages
+from stowline.schemas import TOPIC
+from stowline.session import work_folder
+from stowline.streaming.lake_table import StreamedTable
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +93,16 @@ def test_topic_of_several_files(spark, sf_mid):
     assert spark.table("several_parsed").count() == stored.count()
     for name in names:
         spark.sql(f"DROP TABLE {name}")
+
+
+def test_many_small_files_share_a_batch(spark):
+    """The messages are made up for the test."""
+    folder, names = work_folder(spark, "small_files"), ("small_files_raw", "small_files_parsed")
+    for table in range(1, 5):
+        rows = [(None, b"%d" % i, "t", table, i, None, 0) for i in range(10)]
+        spark.createDataFrame(rows, TOPIC).repartition(5).write.parquet(f"{folder}/todo_topic_{table}.parquet")
+    raw = messages.stream_topic_multi_file(spark, folder, *names)
+    assert Counter(r.value for r in raw.collect()) == {str(i): 4 for i in range(10)}
+    assert [4 <= StreamedTable(spark, name).last_batch() + 1 < 8 for name in names] == [True, True]
+    for name in names:
+        spark.sql(f"DROP TABLE {name}")
