@@ -157,9 +157,12 @@ def request_log_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 def answer_request_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The record store run from the stream of requests: records are created,
     updated and deleted, created ones published, and every request answered.  A
-    run with the same ``root`` goes on with the requests that came since."""
+    run with the same ``root`` goes on with the requests that came since.
+
+    All requests that wait are one batch: a batch rewrites the records, and its
+    requests act in the order of their numbers, in whichever files they lie."""
     root = root or work_folder(spark, "answer_request_stream")
     store = RecordStore(spark, root, _rows(spark, base_dir))
-    requests = jobs.stored_table_stream(spark, base_dir, "todo_requests", 1)
+    requests = jobs.stored_table_stream(spark, base_dir, "todo_requests")
     serve(store, requests, f"{root}/checkpoint", jobs.AVAILABLE_NOW).awaitTermination()
     return store.answers()

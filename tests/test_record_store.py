@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stowline.plans.requests import answer_request_stream
+from stowline.schemas import OPERATIONAL
 from stowline.session import work_folder
 from stowline.streaming.record_store import RecordStore
 
@@ -75,3 +76,16 @@ def test_an_empty_store(spark):
     rows = [(i, None, *request) for i, request in enumerate(log)]
     store.apply(spark.createDataFrame(rows, "request_id bigint, received_at timestamp, method string, path string, body string"), 0)
     assert [r.status for r in store.answers().orderBy("request_id").collect()] == [204, 201, 200, 204, 204, 404]
+
+
+def test_waiting_requests_are_one_batch(spark):
+    """Made-up requests in a file each, the last one's file first."""
+    folder, root = work_folder(spark, "requests"), work_folder(spark, "store")
+    spark.createDataFrame([], OPERATIONAL).write.parquet(f"{folder}/todo_rows.parquet")
+    for i in reversed(range(4)):
+        rows = [(i, None, "POST", "/todo", '{"title": "a"}')]
+        frame = spark.createDataFrame(rows, "request_id bigint, received_at timestamp, method string, path string, body string")
+        frame.coalesce(1).write.mode("append").parquet(f"{folder}/todo_requests.parquet")
+    answers = answer_request_stream(spark, folder, root).collect()
+    assert {r.request_id: (r.status, r.id) for r in answers} == {i: (201, i + 1) for i in range(4)}
+    assert RecordStore(spark, root, spark.createDataFrame([], OPERATIONAL)).answered.current_version() == 0
