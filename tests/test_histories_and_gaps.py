@@ -95,14 +95,27 @@ def test_topic_of_several_files(spark, sf_mid):
         spark.sql(f"DROP TABLE {name}")
 
 
-def test_many_small_files_share_a_batch(spark):
-    """The messages are made up for the test."""
-    folder, names = work_folder(spark, "small_files"), ("small_files_raw", "small_files_parsed")
+@pytest.fixture(scope="module")
+def small_files(spark) -> str:
+    """A topic in 20 files, made up for the tests; each table repeats the first one's messages."""
+    folder = work_folder(spark, "small_files")
     for table in range(1, 5):
-        rows = [(None, b"%d" % i, "t", table, i, None, 0) for i in range(10)]
+        rows = [(b"%08d" % i, b"%d" % i, "t", table, i, None, 0) for i in range(10)]
         spark.createDataFrame(rows, TOPIC).repartition(5).write.parquet(f"{folder}/todo_topic_{table}.parquet")
-    raw = messages.stream_topic_multi_file(spark, folder, *names)
+    return folder
+
+
+def test_many_small_files_share_a_batch(spark, small_files):
+    names = ("small_files_raw", "small_files_parsed")
+    raw = messages.stream_topic_multi_file(spark, small_files, *names)
     assert Counter(r.value for r in raw.collect()) == {str(i): 4 for i in range(10)}
     assert [4 <= StreamedTable(spark, name).last_batch() + 1 < 8 for name in names] == [True, True]
     for name in names:
         spark.sql(f"DROP TABLE {name}")
+
+
+def test_repeats_in_many_small_files(spark, small_files):
+    once = messages.stream_records_once(spark, small_files, "small_files_once")
+    assert once.count() == once.distinct().count() == 10
+    assert 4 <= StreamedTable(spark, "small_files_once").last_batch() + 1 < 8
+    spark.sql("DROP TABLE small_files_once")
