@@ -119,3 +119,12 @@ def test_repeats_in_many_small_files(spark, small_files):
     assert once.count() == once.distinct().count() == 10
     assert 4 <= StreamedTable(spark, "small_files_once").last_batch() + 1 < 8
     spark.sql("DROP TABLE small_files_once")
+
+
+def test_each_table_of_small_files_is_a_batch(spark, small_files):
+    names = ("small_files_merged_raw", "small_files_merged")
+    parsed = messages.compact_message_tables(spark, small_files, names)
+    assert parsed.count() == spark.table(names[0]).count() == 40
+    assert [StreamedTable(spark, name).last_batch() for name in names] == [3, 3]
+    for name in names:
+        spark.sql(f"DROP TABLE {name}")
