@@ -9,9 +9,11 @@ a restart resumes from the last committed batch and adds no duplicates."""
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -117,25 +119,48 @@ def await_fan_out(queries: list[StreamingQuery], poll_seconds: float = 0.1) -> N
             raise q.exception()
 
 
+def _printed(rows: DataFrame, width: int) -> DataFrame:
+    """``line``: a row's values as text between tabs, long ones shortened."""
+
+    def shown(name: str) -> Column:
+        text = F.coalesce(F.col(f"`{name}`").cast("string"), F.lit("None"))
+        return F.when(F.length(text) > width, F.concat(F.left(text, F.lit(width - 3)), F.lit("..."))).otherwise(text)
+
+    return rows.select(F.make_valid_utf8(F.concat_ws("\t", *map(shown, rows.columns))).alias("line"))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each Arrow batch as one compressed text."""
+    for batch in batches:
+        if batch.num_rows:
+            text = "\n".join(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_pydict({"lines": [zlib.compress(text.encode())]})
+
+
 def print_batches(
     stream: DataFrame,
     capture: str,
     checkpoint: str,
     trigger: dict | None = None,
     show_schema: bool = True,
+    width: int = 60,
 ) -> StreamingQuery:
     """Console inspection: print the stream's schema once (unless the caller
     printed its source's), then every row of each micro-batch, and keep the rows
-    in ``capture`` for reading back.  The driver holds one partition at a time.  A batch replayed after a restart
-    overwrites its own capture."""
+    in ``capture`` for reading back.  A batch replayed after a restart overwrites
+    its own capture.
+
+    Printed values end after ``width`` characters; the kept ones are whole.  The
+    driver gets the lines compressed and holds one partition's at a time."""
     if show_schema:
         stream.printSchema()
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-------- batch {batch_id} --------")
         batch.write.mode("overwrite").parquet(f"{capture}/batch={batch_id}")
-        for row in batch.sparkSession.read.parquet(f"{capture}/batch={batch_id}").toLocalIterator():
-            print(*row, sep="\t")
+        kept = batch.sparkSession.read.parquet(f"{capture}/batch={batch_id}")
+        for part in _printed(kept, width).mapInArrow(_packed, "lines binary").toLocalIterator():
+            print(zlib.decompress(part.lines).decode())
 
     writer = stream.writeStream.foreachBatch(show).option("checkpointLocation", _require_checkpoint(checkpoint))
     if trigger:

@@ -7,6 +7,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from stowline.operators import cdc
 from stowline.plans import lines
@@ -137,6 +138,17 @@ def test_every_row_of_a_batch_is_printed(spark, capfd):
     assert all(f"{i}\tvalue {i}\n" in printed for i in range(57))
 
 
+def test_long_values_are_printed_short_and_kept_whole(spark, capfd):
+    root, long = work_folder(spark, "console"), "é" * 61
+    rows = spark.createDataFrame([(1, long), (2, None), (3, long[1:])], "id int, text string")
+    rows.withColumn("raw", F.unhex(F.lit("41FF"))).write.parquet(f"{root}/topic")
+    stream = jobs.topic_stream(spark, f"{root}/topic", spark.read.parquet(f"{root}/topic").schema)
+    jobs.print_batches(stream, f"{root}/rows", f"{root}/log", jobs.AVAILABLE_NOW).awaitTermination()
+    printed = capfd.readouterr().out
+    assert all(f"{line}\tA\ufffd\n" in printed for line in (f"1\t{long[:57]}...", "2\tNone", f"3\t{long[1:]}"))
+    assert {r.text for r in spark.read.parquet(f"{root}/rows").collect()} == {long, None, long[1:]}
+
+
 def test_values_that_end_in_a_line_break_or_have_the_wrong_type(spark):
     texts = [
         '{"title":"a","id":"5\\n","dueDate":{"start":"2025-01-01","due":"2025-01-02"}}',
