mirror_whole_database: list table columns from distinct schemas

Symptom: Reading the tables' columns from their change events spilled to disk, as every event was unfolded into one row per column and these rows were sorted.
Evidence: On 12 copies of customer, orders and todo_changes (2 million events, 4 cores, 3 GB heap) that stage spilled 12.8 MB (1409 MB in memory) and its largest task held 419 MB; with 150,000 orders it held 185 MB.
Fix: Events are first reduced to their distinct schemas by a hash aggregate, and only those few are unfolded into columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1540 -> 1384 s, shuffle 0.38 -> 0.38 GB, spill 0.46 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 71 -> 58 s, peak JVM execution memory of a task 1611 -> 168 MB; at 6 GB of input CPU 6807 -> 6244 s, shuffle 2.32 -> 2.32 GB, spill 5.29 -> 0.00 GB, read 15.95 -> 15.98 GB, longest task 110 -> 110 s, peak JVM execution memory of a task 1208 -> 369 MB; with hot keys, at 1 GB of input CPU 1568 -> 1400 s, shuffle 0.40 -> 0.40 GB, spill 0.46 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 78 -> 62 s, peak JVM execution memory of a task 1644 -> 168 MB.

@@ -175,8 +175,10 @@ def derive_layouts(changes: DataFrame) -> dict[tuple[str, str], RowLayout]:
     a column whose type changes within one table is refused."""
     events = event_schemas(without_tombstones(changes))
     table = ("source_schema", "source_table")
+    # A table's events repeat a few schemas: told apart first, only those are unfolded into columns.
+    schemas = events.select(*table, "row_fields", "key_columns").distinct()
     defs = (
-        events.select(*table, F.posexplode("row_fields").alias("pos", "f"), "key_columns")
+        schemas.select(*table, F.posexplode("row_fields").alias("pos", "f"), "key_columns")
         .groupBy(*table, F.col("f.field").alias("name"), F.col("f.type").alias("type"), F.col("f.name").alias("logical"))
         .agg(F.min("pos").alias("pos"), F.min("key_columns").alias("key_columns"))
         .orderBy(*table, "pos", "name")
