mirror_whole_database: write events by table without sorting them

Symptom: Dealing change events by source table spilled to disk, as Spark sorts a task's rows before it writes them into partition folders, and each event carries its whole schema.
Evidence: On 12 copies of customer, orders and todo_changes (2 million events, 4 cores, 3 GB heap) that stage spilled 110.6 MB (1678 MB in memory) and its largest task held 428 MB; with 150,000 orders it held 239 MB.
Fix: A task keeps up to eight tables' files open and writes each event straight to its own. Row groups of 16 MB bound what the open files buffer to that of one usual file; tasks that meet more tables sort the rest, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1540 -> 1384 s, shuffle 0.38 -> 0.38 GB, spill 0.46 -> 0.00 GB, read 2.64 -> 2.64 GB, longest task 71 -> 58 s, peak JVM execution memory of a task 1611 -> 168 MB; at 6 GB of input CPU 6807 -> 6244 s, shuffle 2.32 -> 2.32 GB, spill 5.29 -> 0.00 GB, read 15.95 -> 15.98 GB, longest task 110 -> 110 s, peak JVM execution memory of a task 1208 -> 369 MB; with hot keys, at 1 GB of input CPU 1568 -> 1400 s, shuffle 0.40 -> 0.40 GB, spill 0.46 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 78 -> 62 s, peak JVM execution memory of a task 1644 -> 168 MB.

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowline.session import session_setting
+
 # Primitive types of the change events' schemas and their Spark types.
 CONNECT_TYPES = {
     "int8": T.ByteType(),
@@ -114,15 +116,24 @@ def distinct_events(changes: DataFrame) -> DataFrame:
 
 
 SOURCE_COLUMNS = ("source_server", "source_schema", "source_table")
+# A task keeps the files of so many source tables open at once.  Each buffers one row
+# group, so together they hold no more than one file with Parquet's usual 128 MB.
+OPEN_FILES = 8
+ROW_GROUP_BYTES = (128 << 20) // OPEN_FILES
 
 
 def stage_by_source(changes: DataFrame, path: str) -> DataFrame:
     """The events written to ``path``, tombstones left out, in a partition for each
-    source table.  Each table's job then reads and parses its own events only."""
+    source table.  Each table's job then reads and parses its own events only.
+
+    Events go straight to their table's file, as sorting them by table would hold
+    all of a task's events with their schemas.  Only a task that meets more than
+    ``OPEN_FILES`` tables sorts what is left."""
     source = F.from_json("value", "payload STRUCT<source: STRUCT<name: STRING, schema: STRING, table: STRING>>")
     named = [source["payload"]["source"][part].alias(c) for part, c in zip(("name", "schema", "table"), SOURCE_COLUMNS)]
     dealt = without_tombstones(changes).select(*changes.columns, *named)
-    dealt.write.partitionBy(*SOURCE_COLUMNS).parquet(path)
+    with session_setting(changes.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES):
+        dealt.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*SOURCE_COLUMNS).parquet(path)
     return changes.sparkSession.read.schema(dealt.schema).parquet(path)
 
 

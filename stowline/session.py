@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,20 @@ def run_suffix() -> str:
     return uuid.uuid4().hex[:12]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Set ``name`` for the actions inside the block; afterwards it is as before."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether the file system that holds ``path`` has such a file or folder."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
