@@ -58,7 +58,8 @@ class QualityModel:
                 memo.clear()
             words = read_words(text)
             for word in set(words).difference(memo):
-                memo[word] = float(weights[features(word)].mean())
+                buckets = features(word)
+                memo[word] = float(np.add.reduce(weights[buckets]) / len(buckets))  # a mean without its checks
             odds = bias + (sum(map(memo.__getitem__, words)) / len(words) if words else 0.0)
             return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 

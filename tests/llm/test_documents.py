@@ -21,7 +21,7 @@ from stowline.llm.components import connect
 from stowline.llm.exact_dedup import drop_copies, find_copies
 from stowline.llm.mixing import mix_sources, repeat_documents
 from stowline.llm.packing import load_tokenizer, pack, plan_packing, tokenize_pieces
-from stowline.llm.quality import fit_quality, held_out, score_quality
+from stowline.llm.quality import BUCKETS, QualityModel, features, fit_quality, held_out, read_words, score_quality
 from stowline.llm.repeats import find_repeats
 from stowline.llm.simhash import drop_near_copies, find_links, fingerprint, group_near_copies
 from stowline.llm.suffixes import PrefixHashes, sort_suffixes
@@ -315,3 +315,14 @@ def test_quality(spark):
     assert right >= 0.95 * len(unseen)
     untrained = fit_quality(docs, labels.limit(0))
     assert docs.select(score_quality(docs["text"], untrained).alias("s")).first().s == pytest.approx(0.5, abs=0.01)
+
+
+def test_a_score_is_the_mean_over_words_of_the_mean_over_buckets():
+    """Exactly, for words of one bucket, of many, repeated ones and texts without any."""
+    weights = np.random.default_rng(3).normal(size=BUCKETS)
+    score = QualityModel(weights, 0.25).scorer()
+    long_word = "".join(map(chr, range(97, 1500)))
+    for text in (None, "", " \n", "a", "a a a", "the quick brown fox the the", f"é \ud800 {long_word} a", "x" * 5000):
+        words = [float(weights[features(word)].mean()) for word in read_words(text)]
+        odds = 0.25 + (sum(words) / len(words) if words else 0.0)
+        assert score(text) == float(1 / (1 + np.exp(-odds)))
